@@ -7,7 +7,17 @@ star schema.  Schemas are fixed and enforced on write, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 BRONZE_DDL = {
     "crm_cust_info": "cst_id BIGINT, cst_key STRING, cst_firstname STRING, cst_lastname STRING, "
@@ -70,8 +80,22 @@ GOLD_DDL = {
 GOLD_ORDER = ["dim_customers", "dim_products", "fact_sales"]
 
 
+_TYPES = {
+    "STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(), "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(), "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(),
+}
+
+
 def schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    """Schema of a flat ``name TYPE, ...`` column list (the types used above).
+
+    Built without a Spark session, so schemas are available at import time.
+    """
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name.upper()], True))
+    return StructType(fields)
 
 
 def bronze_schema(table: str) -> StructType:
