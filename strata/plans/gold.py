@@ -101,19 +101,28 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return conform(with_surrogate_key(merged, "product_key", order), gold_schema("dim_products"))
 
 
-def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Each silver sales line with its current product's and its customer's key.
+SALES_LINE_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
+                      "sls_sales", "sls_quantity", "sls_price"]
+
+
+def key_sales_lines(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Cleaned sales lines with the surrogate keys of their current product and customer.
 
     The product lookup ignores the order date (the current version is used);
     unmatched lines keep a NULL key and repeated lookup keys repeat the line.
+    Both lookups are :func:`lookup_join`: the dimension is broadcast when its
+    size is checked to be small, and hot keys are salted otherwise.  ``keep``
+    names extra input columns carried in front of the fact columns.
     """
+    keep = keep or []
     dp = dim_products.select(F.col("product_key"), F.col("product_number").alias("dp_number"))
     dc = dim_customers.select(F.col("customer_key"), F.col("customer_id").alias("dc_id"))
-    ss = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
-                      "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
+    ss = sales.select(*keep, *SALES_LINE_COLUMNS)
     joined = lookup_join(ss, dp, match_key("sls_prd_key"), match_key("dp_number"))
     joined = lookup_join(joined, dc, F.col("sls_cust_id"), F.col("dc_id"))
     return joined.select(
+        *keep,
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -126,6 +135,11 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     )
 
 
+def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Each silver sales line with its current product's and its customer's key."""
+    return key_sales_lines(sales, dim_products, dim_customers)
+
+
 class Gold:
     """The star schema computed once from one silver state.
 

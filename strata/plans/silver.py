@@ -160,15 +160,24 @@ def build_silver(table: str, bronze: DataFrame, as_of: dt.datetime | None = None
 class Silver:
     """The six silver tables built lazily from one set of bronze DataFrames."""
 
-    def __init__(self, bronze: dict[str, DataFrame], as_of: dt.datetime | None = None):
+    def __init__(self, bronze: dict[str, DataFrame], as_of: dt.datetime | None = None,
+                 stored: dict[str, DataFrame] | None = None):
         self.bronze = bronze
         self.as_of = resolve_as_of(as_of)
+        self.stored = stored or {}
+
+    @classmethod
+    def from_tables(cls, silver_tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> "Silver":
+        """Silver tables that are already built (for example, read from the warehouse)."""
+        return cls({}, as_of, stored=silver_tables)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> "Silver":
         return cls(SourceTables(spark, folder).all(), as_of)
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self.stored:
+            return self.stored[table]
         return build_silver(table, self.bronze[table], self.as_of)
 
     @property
