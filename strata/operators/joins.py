@@ -33,18 +33,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION) -> list:
-    """Keys holding at least ``fraction`` of the rows (at most 1/fraction of them).
+def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+    """Keys holding at least ``fraction`` of the rows, as a one-column DataFrame ``k``.
 
-    Counting is a partial (map-side) aggregation, so hot keys do not skew it.
+    At most ``1 / fraction`` keys can qualify, so the result has a proven size
+    bound and may be broadcast.  Counting is a partial (map-side) aggregation,
+    so the hot keys themselves do not skew it.
     """
     keyed = df.select(key.alias("k"))
     total = keyed.count()
-    if total == 0:
-        return []
     threshold = max(2, int(total * fraction))
-    rows = keyed.where(F.col("k").isNotNull()).groupBy("k").count().where(F.col("count") >= threshold).collect()
-    return [r["k"] for r in rows]
+    return keyed.where(F.col("k").isNotNull()).groupBy("k").count().where(F.col("count") >= threshold).select("k")
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -65,12 +64,15 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: Column, right_key:
         cond = cond & extra
     if fits_broadcast(right, max_broadcast_rows):
         return lt.join(F.broadcast(rt), cond, how).drop(lk, rk)
-    hot = hot_keys(lt, F.col(lk), hot_fraction)
-    if not hot:
-        return lt.join(rt, cond, how).drop(lk, rk)
-    ls, rs = "__strata_ls", "__strata_rs"
+    hot = hot_keys(lt, F.col(lk), hot_fraction).withColumn("__strata_hot", F.lit(True))
+    ls, rs, hk = "__strata_ls", "__strata_rs", "__strata_hk"
+    hot = F.broadcast(hot.withColumnRenamed("k", hk))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lt = lt.withColumn(ls, F.when(F.col(lk).isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("long")))
-    rt = rt.withColumn(rs, F.explode(F.when(F.col(rk).isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-                                     .otherwise(F.array(F.lit(0).cast("long")))))
+    lt = (lt.join(hot, F.col(lk) == F.col(hk), "left")
+          .withColumn(ls, F.when(F.col("__strata_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("long")))
+          .drop(hk, "__strata_hot"))
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    rt = (rt.join(hot, F.col(rk) == F.col(hk), "left")
+          .withColumn(rs, F.explode(F.when(F.col("__strata_hot"), every_salt).otherwise(F.array(F.lit(0).cast("long")))))
+          .drop(hk, "__strata_hot"))
     return lt.join(rt, cond & (F.col(ls) == F.col(rs)), how).drop(lk, rk, ls, rs)

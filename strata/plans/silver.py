@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -67,6 +67,25 @@ def clean_customers(bronze: DataFrame, as_of: dt.datetime | None = None) -> Data
     )
 
 
+def product_columns() -> dict[str, Column]:
+    """Silver product columns as expressions over the raw columns (end date aside)."""
+    return {
+        "prd_id": F.col("prd_id"),
+        "cat_id": extract_category_id("prd_key"),
+        "prd_key": extract_product_number("prd_key"),
+        "prd_nm": F.col("prd_nm"),
+        "prd_cost": fill_missing("prd_cost", 0).cast("int"),
+        "prd_line": decode_product_line("prd_line"),
+        "prd_start_dt": F.col("prd_start_dt").cast("date"),
+    }
+
+
+def product_version_order(df: DataFrame) -> list[Column]:
+    """Order of one key's versions: raw start (NULL first), id, then the rest."""
+    return ([F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+            + tiebreak_order(df, ["prd_start_dt", "prd_id"]))
+
+
 def clean_products(bronze: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """CRM product versions: split the key, default cost, decode line, close intervals.
 
@@ -77,19 +96,8 @@ def clean_products(bronze: DataFrame, as_of: dt.datetime | None = None) -> DataF
     """
     at = resolve_as_of(as_of)
     df = conform(bronze, bronze_schema("crm_prd_info"))
-    order = ([F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-             + tiebreak_order(df, ["prd_start_dt", "prd_id"]))
-    return df.select(
-        "prd_id",
-        extract_category_id("prd_key").alias("cat_id"),
-        extract_product_number("prd_key").alias("prd_key"),
-        "prd_nm",
-        fill_missing("prd_cost", 0).cast("int").alias("prd_cost"),
-        decode_product_line("prd_line").alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        next_start_end([match_key("prd_key")], order, F.col("prd_start_dt")).alias("prd_end_dt"),
-        _stamp(at),
-    )
+    end = next_start_end([match_key("prd_key")], product_version_order(df), F.col("prd_start_dt"))
+    return df.select(*[c.alias(n) for n, c in product_columns().items()], end.alias("prd_end_dt"), _stamp(at))
 
 
 def clean_sales(bronze: DataFrame, as_of: dt.datetime | None = None, on_invalid_date: str = "error") -> DataFrame:
