@@ -64,7 +64,7 @@ class Warehouse:
         return f"{self.database(layer)}.{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(self.qualified(layer, table))
 
     def location(self, layer: str, table: str) -> str | None:
         if not self.exists(layer, table):
