@@ -5,14 +5,15 @@ Instead the rows are range-partitioned on the ordering and sorted within each
 partition; that layout is frozen with a reliable checkpoint (range bounds are
 sampled, so recomputing could move boundaries).  Per-partition row counts -
 one small row per partition - become running offsets, and each row's key is
-its partition's offset plus its position inside the partition.
+its partition's offset plus its position inside the partition, the method
+``RDD.zipWithIndex`` uses, expressed on DataFrames.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import durable_checkpoint
@@ -39,12 +40,14 @@ def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column],
         F.spark_partition_id().alias(pid),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)).alias(pos),
     )
-    offsets = (tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("__strata_rows"))
-               .withColumn("__strata_offset",
-                           F.coalesce(F.sum("__strata_rows").over(
-                               Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select(pid, "__strata_offset"))
-    # One row per partition: a proven small side, safe to broadcast.
-    keyed = tagged.join(F.broadcast(offsets), pid)
+    # One count per partition reaches the driver (bounded by the partition
+    # count, not the data); running offsets go back as a broadcast table.
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy(pid).agg(F.count(F.lit(1))).collect())
+    running, offsets = 0, []
+    for part, rows in counts:
+        offsets.append((part, running))
+        running += rows
+    offset_df = spark.createDataFrame(offsets, f"{pid} int, __strata_offset long")
+    keyed = tagged.join(F.broadcast(offset_df), pid)
     return keyed.withColumn(name, (F.col("__strata_offset") + F.col(pos) + 1).cast("long")) \
         .drop(pid, pos, "__strata_offset")

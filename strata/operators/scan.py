@@ -3,9 +3,8 @@
 A window ordered over the whole table (no ``PARTITION BY``) runs in one task.
 Here rows are range-partitioned on the ordering (equal values land in the
 same partition) and that layout is frozen with a reliable checkpoint.  Each
-partition's maximum - one small row per partition - gives, through a tiny
-window, the maximum of all earlier partitions; inside a partition an
-ordinary window finishes the job.
+partition's maximum - one value per partition - gives the maximum of all
+earlier partitions; inside a partition an ordinary window finishes the job.
 """
 
 from __future__ import annotations
@@ -27,11 +26,19 @@ def max_of_smaller(df: DataFrame, order_col: str, value_col: str, out: str,
     pid = "__strata_pid"
     ordered = durable_checkpoint(df.repartitionByRange(n, F.col(order_col).asc_nulls_first()))
     tagged = ordered.withColumn(pid, F.spark_partition_id())
-    earlier = (tagged.groupBy(pid).agg(F.max(value_col).alias("__part_max"))
-               .withColumn("__before", F.max("__part_max").over(
-                   Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)))
-               .select(pid, "__before"))
-    within = F.max(value_col).over(Window.partitionBy(pid).orderBy(F.col(order_col))
+    # Rows without an order value take part in no comparison.
+    counted = F.when(F.col(order_col).isNotNull(), F.col(value_col))
+    # One maximum per partition reaches the driver (bounded by the partition
+    # count); the maximum of all earlier partitions goes back as a small table.
+    maxima = sorted((r[0], r[1]) for r in tagged.groupBy(pid).agg(F.max(counted)).collect())
+    best, before = None, []
+    for part, value in maxima:
+        before.append((part, best))
+        if value is not None and (best is None or value > best):
+            best = value
+    value_type = df.schema[value_col].dataType.simpleString()
+    earlier = spark.createDataFrame(before, f"{pid} int, __before {value_type}")
+    within = F.max(counted).over(Window.partitionBy(pid).orderBy(F.col(order_col))
                                    .rangeBetween(Window.unboundedPreceding, -1))
     # One row per partition: a proven small side, safe to broadcast.
     return (tagged.withColumn("__within", within).join(F.broadcast(earlier), pid, "left")
