@@ -167,6 +167,10 @@ def publish_views(wh: Warehouse) -> list[str]:
     names = []
     for view in GOLD_ORDER:
         name = wh.qualified("gold", view)
+        if wh.kind("gold", view) not in (None, "VIEW"):
+            # Replaces a materialised table of the same name; dropping an
+            # external table removes only its catalog entry, not its files.
+            wh.spark.sql(f"DROP TABLE {name}")
         sql = GOLD_VIEWS_SQL[view].format(silver=wh.database("silver"), gold=wh.database("gold"))
         wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
         names.append(name)

@@ -82,8 +82,17 @@ class Warehouse:
             raise ValueError(f"{self.qualified(layer, table)} has not been loaded")
         return self.spark.read.parquet(loc)
 
+    def kind(self, layer: str, table: str) -> str | None:
+        """'VIEW', 'EXTERNAL' or 'MANAGED', or None when nothing has the name."""
+        if not self.exists(layer, table):
+            return None
+        return self.spark.catalog.getTable(self.qualified(layer, table)).tableType
+
     def publish(self, layer: str, table: str, path: str) -> None:
         name = self.qualified(layer, table)
+        if self.kind(layer, table) == "VIEW":
+            # Materialising replaces a published view of the same name.
+            self.spark.sql(f"DROP VIEW {name}")
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
