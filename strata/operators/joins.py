@@ -15,6 +15,7 @@ lookup table:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,37 +35,47 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -
 
 
 def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
-    """Keys holding at least ``fraction`` of the rows, as a one-column DataFrame ``k``.
+    """Keys holding at least ``fraction`` of the rows, as a small one-column DataFrame ``k``.
 
-    At most ``1 / fraction`` keys can qualify, so the result has a proven size
-    bound and may be broadcast.  Counting is a partial (map-side) aggregation,
-    so the hot keys themselves do not skew it.
+    One pass counts rows per key (a partial, map-side aggregation, so hot
+    keys do not skew it).  At most ``1 / fraction`` keys can qualify, so the
+    result has a proven size bound; it is returned as a local table that can
+    be broadcast.
     """
-    keyed = df.select(key.alias("k"))
-    total = keyed.count()
-    threshold = max(2, int(total * fraction))
-    return keyed.where(F.col("k").isNotNull()).groupBy("k").count().where(F.col("count") >= threshold).select("k")
+    counts = (df.select(key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        threshold = max(2, int(total * fraction))
+        hot = counts.where(F.col("k").isNotNull() & (F.col("n") >= threshold)).select("k")
+        rows = hot.collect()
+        return df.sparkSession.createDataFrame(rows, hot.schema)
+    finally:
+        counts.unpersist()
 
 
-def lookup_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+def lookup_join(left: DataFrame, right: DataFrame, left_key: Column | str, right_key: Column | str,
                 how: str = "left", extra: Column | None = None,
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                 hot_fraction: float = DEFAULT_HOT_FRACTION, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key == right_key`` (and ``extra``).
 
-    Key expressions may refer to columns of their own side only; the helper
-    columns they are stored in are dropped from the result.  ``extra`` may
-    refer to columns of both sides by name.
+    A key given as a column name is joined on directly, so several lookups
+    on the same driving column share one shuffle of the driving side.  A key
+    given as an expression is computed into a helper column that is dropped
+    from the result.  ``extra`` may refer to columns of both sides by name.
     """
-    lk, rk = "__strata_lk", "__strata_rk"
-    lt = left.withColumn(lk, left_key)
-    rt = right.withColumn(rk, right_key)
+    lt, lk = _keyed(left, left_key, "__strata_lk")
+    rt, rk = _keyed(right, right_key, "__strata_rk")
+    helpers = [c for c in ("__strata_lk", "__strata_rk") if c in (lk, rk)]
     cond = F.col(lk) == F.col(rk)
     if extra is not None:
         cond = cond & extra
     if fits_broadcast(right, max_broadcast_rows):
-        return lt.join(F.broadcast(rt), cond, how).drop(lk, rk)
+        return lt.join(F.broadcast(rt), cond, how).drop(*helpers)
     hot = hot_keys(lt, F.col(lk), hot_fraction).withColumn("__strata_hot", F.lit(True))
+    if hot.isEmpty():
+        return lt.join(rt, cond, how).drop(*helpers)
     ls, rs, hk = "__strata_ls", "__strata_rs", "__strata_hk"
     hot = F.broadcast(hot.withColumnRenamed("k", hk))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
@@ -75,4 +86,10 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     rt = (rt.join(hot, F.col(rk) == F.col(hk), "left")
           .withColumn(rs, F.explode(F.when(F.col("__strata_hot"), every_salt).otherwise(F.array(F.lit(0).cast("long")))))
           .drop(hk, "__strata_hot"))
-    return lt.join(rt, cond & (F.col(ls) == F.col(rs)), how).drop(lk, rk, ls, rs)
+    return lt.join(rt, cond & (F.col(ls) == F.col(rs)), how).drop(*helpers, ls, rs)
+
+
+def _keyed(df: DataFrame, key: Column | str, helper: str) -> tuple[DataFrame, str]:
+    if isinstance(key, str):
+        return df, key
+    return df.withColumn(helper, key), helper

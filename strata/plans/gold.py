@@ -46,13 +46,14 @@ def merge_customers(customers: DataFrame, demographics: DataFrame, locations: Da
     gender keeps the CRM value when it is Male or Female (any case) or the ERP
     value is missing, otherwise takes the ERP value.
     """
-    ca = demographics.select(F.col("cid").alias("ca_cid"), F.col("bdate").alias("ca_bdate"),
+    ca = demographics.select(match_key("cid").alias("ca_key"), F.col("bdate").alias("ca_bdate"),
                              F.col("gen").alias("ca_gen"))
-    la = locations.select(F.col("cid").alias("la_cid"), F.col("cntry").alias("la_cntry"))
+    la = locations.select(match_key("cid").alias("la_key"), F.col("cntry").alias("la_cntry"))
     ci = customers.select("cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
-                          "cst_gndr", "cst_create_date")
-    joined = lookup_join(ci, ca, match_key("cst_key"), match_key("ca_cid"))
-    joined = lookup_join(joined, la, match_key("cst_key"), match_key("la_cid"))
+                          "cst_gndr", "cst_create_date", match_key("cst_key").alias("ci_key"))
+    # Both lookups join on the same driving column, so its shuffle is shared.
+    joined = lookup_join(ci, ca, "ci_key", "ca_key")
+    joined = lookup_join(joined, la, "ci_key", "la_key")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

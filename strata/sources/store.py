@@ -114,6 +114,21 @@ class Warehouse:
         self.publish(layer, table, path)
         return rows
 
+    def create_layers(self, replace: bool = False, run_id: str = "empty") -> None:
+        """Create the twelve bronze and silver tables empty, in their declared schemas.
+
+        Existing tables are kept unless ``replace`` is set, in which case they
+        are repointed to new empty versions (earlier version folders stay).
+        """
+        from strata.sources.schemas import TABLE_ORDER, bronze_schema, silver_schema
+
+        for layer, schema_of in (("bronze", bronze_schema), ("silver", silver_schema)):
+            for table in TABLE_ORDER:
+                if self.exists(layer, table) and not replace:
+                    continue
+                empty = self.spark.createDataFrame([], schema_of(table))
+                self.write(layer, table, empty, f"{run_id}-{new_run_id()[:8]}")
+
     # -- load log --------------------------------------------------------------
 
     def log(self, run_id: str, results: list[LoadResult]) -> None:

@@ -147,3 +147,16 @@ def test_views_follow_silver_without_republishing(spark, tmp_path):
     assert spark.table(names[0]).count() == 3
     publish_gold(wh, as_of=AS_OF)
     assert wh.read("gold", "dim_customers").count() == 3
+
+
+def test_create_layers_makes_empty_typed_tables_and_keeps_loaded_ones(spark, tmp_path):
+    wh = warehouse(spark, tmp_path)
+    wh.create_layers()
+    assert wh.read("silver", "crm_prd_info").count() == 0
+    assert wh.read("silver", "crm_prd_info").schema.fieldNames()[-1] == "dhw_create_date"
+    sources = _source_files(spark, tmp_path, "src")
+    load_bronze(wh, sources, tables=["crm_cust_info"])
+    wh.create_layers()
+    assert wh.read("bronze", "crm_cust_info").count() == 2
+    wh.create_layers(replace=True)
+    assert wh.read("bronze", "crm_cust_info").count() == 0
