@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import with_surrogate_key
+from strata.session import durable_checkpoint
 from strata.plans.gold import GOLD_CTES_SQL, Gold
 
 
@@ -126,9 +127,11 @@ def rfm_scores_of(behavior: DataFrame) -> DataFrame:
     groups of floor(N/5) or one more, larger groups first.  Positions come from
     the distributed dense numbering, so no step gathers all customers in one task.
     """
-    base = (behavior.where(F.col("last_order_date").isNotNull())
-            .select("customer_key", "recency_days", F.col("orders").alias("frequency"),
-                    F.coalesce(F.col("revenue"), F.lit(0).cast("long")).alias("monetary")))
+    # One row per customer, read by the count and three rankings: materialised once.
+    base = durable_checkpoint(
+        behavior.where(F.col("last_order_date").isNotNull())
+        .select("customer_key", "recency_days", F.col("orders").alias("frequency"),
+                F.coalesce(F.col("revenue"), F.lit(0).cast("long")).alias("monetary")))
     n = base.count()
     q, r = divmod(n, 5)
 
