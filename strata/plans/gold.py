@@ -21,7 +21,6 @@ from strata.operators.history import current_versions
 from strata.operators.joins import lookup_join
 from strata.operators.keys import with_surrogate_key
 from strata.plans.silver import (
-    AS_OF_SQL,
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
     SILVER_DEMOGRAPHICS_SQL,

@@ -11,13 +11,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
-from strata.functions import int_to_date, match_key, repair_amount, repair_price
+from strata.functions import match_key, repair_amount, repair_price
 from strata.operators.history import current_versions
 from strata.operators.profile import profile_columns
 from strata.plans.gold import GOLD_CTES_SQL, SILVER_CTES_SQL, Gold
 from strata.plans.silver import Silver
-from strata.sources.schemas import TABLE_ORDER
+from strata.sources.schemas import TABLE_ORDER, bronze_schema
 from strata.sources.tables import SourceTables
 
 SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
@@ -330,15 +331,13 @@ UNION ALL SELECT 'fact_rows_added', (SELECT count(*) FROM fs) - (SELECT count(*)
 
 
 def _profile_sql() -> str:
-    from strata.sources.schemas import bronze_schema
-    from pyspark.sql.types import DateType as _D, TimestampNTZType as _T
     parts = []
     for t in TABLE_ORDER:
         for f in bronze_schema(t).fields:
             c = f.name
-            if isinstance(f.dataType, _T):
+            if isinstance(f.dataType, TimestampNTZType):
                 lo, hi = f"strftime(min({c}), '%Y-%m-%d %H:%M:%S')", f"strftime(max({c}), '%Y-%m-%d %H:%M:%S')"
-            elif isinstance(f.dataType, _D):
+            elif isinstance(f.dataType, DateType):
                 lo, hi = f"strftime(min({c}), '%Y-%m-%d')", f"strftime(max({c}), '%Y-%m-%d')"
             else:
                 lo, hi = f"CAST(min({c}) AS VARCHAR)", f"CAST(max({c}) AS VARCHAR)"

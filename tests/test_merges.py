@@ -3,8 +3,6 @@
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
-
 from strata.plans.merges import CustomerTable, ProductHistory
 from strata.plans.silver import clean_customers, clean_products
 from strata.sources.schemas import BRONZE_DDL
