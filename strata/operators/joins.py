@@ -23,6 +23,16 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 DEFAULT_HOT_FRACTION = 0.001
 DEFAULT_SALTS = 16
 
+# Session settings that override the defaults above for every lookup.
+MAX_BROADCAST_ROWS_SETTING = "strata.lookup.maxBroadcastRows"
+HOT_FRACTION_SETTING = "strata.lookup.hotFraction"
+SALTS_SETTING = "strata.lookup.salts"
+
+
+def _setting(df: DataFrame, name: str, default, kind):
+    value = df.sparkSession.conf.get(name, None)
+    return default if value is None else kind(value)
+
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
@@ -56,15 +66,23 @@ def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION)
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: Column | str, right_key: Column | str,
                 how: str = "left", extra: Column | None = None,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                hot_fraction: float = DEFAULT_HOT_FRACTION, salts: int = DEFAULT_SALTS) -> DataFrame:
+                max_broadcast_rows: int | None = None,
+                hot_fraction: float | None = None, salts: int | None = None) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key == right_key`` (and ``extra``).
 
     A key given as a column name is joined on directly, so several lookups
     on the same driving column share one shuffle of the driving side.  A key
     given as an expression is computed into a helper column that is dropped
     from the result.  ``extra`` may refer to columns of both sides by name.
+    Limits not given come from the session settings ``strata.lookup.*`` or
+    the module defaults.
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = _setting(left, MAX_BROADCAST_ROWS_SETTING, DEFAULT_MAX_BROADCAST_ROWS, int)
+    if hot_fraction is None:
+        hot_fraction = _setting(left, HOT_FRACTION_SETTING, DEFAULT_HOT_FRACTION, float)
+    if salts is None:
+        salts = _setting(left, SALTS_SETTING, DEFAULT_SALTS, int)
     lt, lk = _keyed(left, left_key, "__strata_lk")
     rt, rk = _keyed(right, right_key, "__strata_rk")
     helpers = [c for c in ("__strata_lk", "__strata_rk") if c in (lk, rk)]
