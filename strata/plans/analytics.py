@@ -667,3 +667,52 @@ ORDER_BASKET_STATS_SQL = f"""WITH {GOLD_CTES_SQL}
 SELECT order_number, count(*) AS lines, count(DISTINCT product_key) AS distinct_products,
        CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(sales_amount) AS BIGINT) AS revenue, min(order_date) AS order_date
 FROM fs WHERE order_number IS NOT NULL GROUP BY order_number"""
+
+
+# --- product lines and fulfilment ----------------------------------------------
+
+def product_line_revenue_of(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Revenue, quantity, lines and products per product line and order year."""
+    per = (fact.groupBy("product_key", F.year("order_date").cast("int").alias("order_year"))
+           .agg(_rev().alias("revenue"), F.sum(F.col("quantity").cast("long")).alias("quantity"),
+                F.count(F.lit(1)).alias("lines")))
+    return (per.join(dim_products.select("product_key", "product_line"), "product_key", "left")
+            .groupBy("product_line", "order_year")
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"),
+                 F.sum("quantity").cast("long").alias("quantity"),
+                 F.sum("lines").cast("long").alias("lines"),
+                 F.count_distinct("product_key").alias("products")))
+
+
+def product_line_revenue(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Revenue, quantity, lines and products per product line and order year."""
+    g = Gold.from_folder(spark, source_dir, as_of)
+    return product_line_revenue_of(g.fact_sales, g.dim_products)
+
+
+def on_time_shipping_rate_of(fact: DataFrame) -> DataFrame:
+    """Per order month: lines with ship and due dates, those shipped by the due date, and the rate."""
+    dated = fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()
+                       & F.col("due_date").isNotNull())
+    return (dated.groupBy(month_of("order_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("shipping_date") <= F.col("due_date")).alias("on_time"))
+            .withColumn("on_time_rate", F.col("on_time") / F.col("lines")))
+
+
+def on_time_shipping_rate(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Per order month: share of lines shipped on or before their due date."""
+    return on_time_shipping_rate_of(Gold.from_folder(spark, source_dir, as_of).fact_sales)
+
+
+PRODUCT_LINE_REVENUE_SQL = f"""WITH {GOLD_CTES_SQL}
+SELECT dp.product_line, CAST(year(f.order_date) AS INTEGER) AS order_year,
+       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+       count(*) AS lines, count(DISTINCT f.product_key) AS products
+FROM fs f LEFT JOIN dp ON f.product_key = dp.product_key GROUP BY 1, 2"""
+
+ON_TIME_SHIPPING_RATE_SQL = f"""WITH {GOLD_CTES_SQL}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE shipping_date <= due_date) AS on_time,
+       count(*) FILTER (WHERE shipping_date <= due_date) / count(*) AS on_time_rate
+FROM fs WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL AND due_date IS NOT NULL GROUP BY 1"""
