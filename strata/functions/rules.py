@@ -142,7 +142,7 @@ def int_to_date(c: Column | str, on_invalid: str = "error") -> Column:
 def null_if_future(c: Column | str, as_of: dt.datetime) -> Column:
     """NULL for values later than the run clock; any earlier value is kept."""
     c = _col(c)
-    return F.when(c.cast("timestamp_ntz") > F.lit(as_of).cast("timestamp_ntz"), F.lit(None).cast("date")).otherwise(c)
+    return F.when(c.cast("timestamp_ntz") > F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(None).cast("date")).otherwise(c)
 
 
 def repair_amount(amount: Column | str, quantity: Column | str, price: Column | str) -> Column:

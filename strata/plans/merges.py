@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions import match_key
 from strata.operators.history import drop_null_keys, keep_latest, tiebreak_order
 from strata.plans.silver import clean_customers, product_columns
-from strata.session import durable_checkpoint, resolve_as_of
+from strata.session import clock_literal, durable_checkpoint, resolve_as_of
 from strata.sources.conform import conform
 from strata.sources.folders import read_parquet_or_empty
 from strata.sources.schemas import bronze_schema, silver_schema
@@ -126,7 +126,7 @@ class ProductHistory:
         incoming = raw.select(
             *[c.alias(n) for n, c in product_columns().items()],
             F.lit(None).cast("date").alias("prd_end_dt"),
-            F.lit(at).cast("timestamp_ntz").alias("dhw_create_date"),
+            clock_literal(at).alias("dhw_create_date"),
             match_key("prd_key").alias("source_key"),
             source_order,
         ).withColumn(BUCKET, _bucket(F.col("source_key"), self.buckets))

@@ -35,14 +35,14 @@ from strata.functions import (
     trim_spaces,
 )
 from strata.operators.history import drop_null_keys, keep_latest, next_start_end, tiebreak_order
-from strata.session import resolve_as_of
+from strata.session import clock_literal, resolve_as_of
 from strata.sources.conform import conform, with_load_time
 from strata.sources.schemas import bronze_schema, silver_schema
 from strata.sources.tables import SourceTables
 
 
 def _stamp(at: dt.datetime):
-    return F.lit(at).cast("timestamp_ntz").alias("dhw_create_date")
+    return clock_literal(at).alias("dhw_create_date")
 
 
 def clean_customers(bronze: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Reports and table builds take their clock as a parameter so reruns are
 # reproducible.  Without one they use this pinned reporting date.
@@ -24,6 +25,11 @@ def resolve_as_of(as_of: dt.datetime | dt.date | str | None) -> dt.datetime:
     return dt.datetime(as_of.year, as_of.month, as_of.day)
 
 
+def clock_literal(at: dt.datetime):
+    """The run clock as a ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

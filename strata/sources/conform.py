@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import clock_literal
 from strata.sources.schemas import LOAD_STAMP
 
 
@@ -22,4 +23,4 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def with_load_time(df: DataFrame, at: dt.datetime) -> DataFrame:
     """Stamp every row with the run's load time."""
-    return df.withColumn(LOAD_STAMP, F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn(LOAD_STAMP, clock_literal(at))
