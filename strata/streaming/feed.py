@@ -35,7 +35,7 @@ CLEAN_SCHEMA = ("file_name STRING, line_no INT, sls_ord_num STRING, sls_prd_key
                 "sls_price INT, batch_id BIGINT")
 QUARANTINE_SCHEMA = "file_name STRING, line_no INT, line STRING, reason STRING, batch_id BIGINT"
 REGISTRY_SCHEMA = "file_name STRING, delivered_at TIMESTAMP_NTZ, batch_id BIGINT"
-PARTIALS_SCHEMA = "order_date DATE, sls_ord_num STRING, lines BIGINT, revenue BIGINT, batch_id BIGINT"
+PARTIALS_SCHEMA = "sls_ord_num STRING, lines BIGINT, revenue BIGINT, batch_id BIGINT, order_date DATE"
 TOTALS_SCHEMA = "lines BIGINT, orders BIGINT, revenue BIGINT, order_date DATE"
 
 
@@ -89,12 +89,20 @@ class FeedIngest:
     def _update_totals(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
         partial = (clean.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num")
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("long")).alias("revenue")))
-        partial.write.mode("overwrite").parquet(f"{self.partials}/batch_id={batch_id}")
+        # One value per calendar day present in the batch.
+        touched = [r[0] for r in partial.select("order_date").distinct().collect()]
+        if not touched:
+            return
+        # Partials are partitioned by batch, then order date, so the history of
+        # the dates a batch touches is read by partition pruning alone.
+        partial.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.partials}/batch_id={batch_id}")
+        dates = [d for d in touched if d is not None]
+        in_touched = F.col("order_date").isin(dates) if dates else F.lit(False)
+        if len(dates) < len(touched):
+            in_touched = in_touched | F.col("order_date").isNull()
         history = (read_parquet_or_empty(spark, self.partials, PARTIALS_SCHEMA)
-                   .where(F.col("batch_id") <= batch_id))
-        touched = partial.select(F.col("order_date").alias("touched")).distinct()
-        affected = history.join(touched, F.col("order_date").eqNullSafe(F.col("touched")), "left_semi")
-        totals = (affected.groupBy("order_date")
+                   .where(in_touched & (F.col("batch_id") <= batch_id)))
+        totals = (history.groupBy("order_date")
                   .agg(F.sum("lines").cast("long").alias("lines"),
                        F.count_distinct("sls_ord_num").alias("orders"),
                        F.sum("revenue").cast("long").alias("revenue")))
