@@ -4,8 +4,9 @@ Feed lines arrive as Parquet files in a landing folder and are read with
 ``readStream`` in arrival order.  Each micro-batch is handled by
 ``foreachBatch``:
 
-1. Per file name, the earliest delivery in the batch is a candidate; file
-   names already registered by an earlier batch are redeliveries and skipped.
+1. Per file name, the earliest delivery in the batch is a candidate.  A file
+   registered by an earlier batch keeps its registered delivery: lines with
+   that delivery time continue it, other deliveries are redeliveries.
 2. The candidate deliveries' lines are validated and cleaned by the same
    rules as the batch path (:func:`strata.plans.feed.check_lines`).
 3. Valid lines go to the silver feed table, invalid lines to the quarantine
@@ -68,11 +69,28 @@ class FeedIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = batch.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
-        seen = (read_parquet_or_empty(spark, self.registry, REGISTRY_SCHEMA)
-                .where(F.col("batch_id") < batch_id).select("file_name"))
-        new = firsts.join(seen, "file_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        lines = batch.join(new, ["file_name", "delivered_at"], "left_semi")
+        firsts = batch.groupBy("file_name").agg(F.min("delivered_at").alias("batch_first"))
+        registered = (read_parquet_or_empty(spark, self.registry, REGISTRY_SCHEMA)
+                      .where(F.col("batch_id") < batch_id)
+                      .select("file_name", F.col("delivered_at").alias("registered_at")))
+        # A file registered by an earlier batch keeps its first delivery: lines
+        # with that delivery time continue it, any other delivery is a redelivery.
+        decided = (firsts.join(registered, "file_name", "left")
+                   .select("file_name", F.coalesce("registered_at", "batch_first").alias("delivered_at"),
+                           F.col("registered_at").isNull().alias("is_new"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        new = decided.where(F.col("is_new")).select("file_name", "delivered_at")
+        lines = batch.join(decided.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
+        continuing = decided.where(~F.col("is_new")).select("file_name")
+        if continuing.take(1):
+            # Lines of a continued delivery already written by an earlier batch
+            # (clean or quarantined) are not written again.
+            earlier = (read_parquet_or_empty(spark, self.output, CLEAN_SCHEMA).select("file_name", "line_no", "batch_id")
+                       .unionByName(read_parquet_or_empty(spark, self.quarantine, QUARANTINE_SCHEMA)
+                                    .select("file_name", "line_no", "batch_id"))
+                       .where(F.col("batch_id") < batch_id)
+                       .join(continuing, "file_name", "left_semi").select("file_name", "line_no"))
+            lines = lines.join(earlier, ["file_name", "line_no"], "left_anti")
         checked = check_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean = checked.where(F.col("reason").isNull()).select(*CLEAN_FEED_COLUMNS)
@@ -84,7 +102,7 @@ class FeedIngest:
             new.write.mode("overwrite").parquet(f"{self.registry}/batch_id={batch_id}")
         finally:
             checked.unpersist()
-            new.unpersist()
+            decided.unpersist()
 
     def _update_totals(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
         partial = (clean.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_ord_num")
