@@ -25,6 +25,8 @@ VOCABULARY = 4_000
 THRESHOLD = 0.3
 SWAP_PENALTY = 1.0
 _MIN_TEXTS = 3
+# Likelihood-ratio statistic a term must reach; by chance about one in 10,000 does.
+_MIN_EVIDENCE = 15.0
 _PREFIXES = (4, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -112,7 +114,8 @@ def train(labelled: DataFrame, vocabulary: int = VOCABULARY, swap_penalty: float
              (toxic - F.col("toxic"), (n - F.col("n")) * toxic / n),
              (n - toxic - F.col("n") + F.col("toxic"), (n - F.col("n")) * (n - toxic) / n)]
     ratio = reduce(Column.__add__, [F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells])
-    chosen = [r["term"] for r in counts.orderBy(ratio.desc(), "term").limit(vocabulary).collect()]
+    telling = counts.withColumn("evidence", 2 * ratio).where(F.col("evidence") >= _MIN_EVIDENCE)
+    chosen = [r["term"] for r in telling.orderBy(F.desc("evidence"), "term").limit(vocabulary).collect()]
     number = {term: i for i, term in enumerate(chosen)}
 
     def numbers(text: str) -> list[int]:
