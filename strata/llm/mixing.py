@@ -23,7 +23,7 @@ from strata.llm.tables import stored, table
 
 BLOCK_ROWS = 64
 SHARES = 1000
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 _NO_SOURCE = ""
 
 
