@@ -67,7 +67,7 @@ def _headers(head: bytes) -> dict[str, str]:
 def _parse(read) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and length of the record that starts at ``read(0, ...)``; raises if a check fails."""
     head = read(0, _READ)
-    if not head.startswith(_VERSION):
+    if not re.match(rb"WARC/1\.\d\r\n", head):
         raise DamagedRecord("no version line")
     while (end := head.find(b"\r\n\r\n")) < 0:
         more = read(len(head), _READ) if len(head) < _MAX_HEADER else b""
