@@ -13,18 +13,21 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from strata.llm.tables import table, whole_text
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_CHARS = 4096
+SLICE_ROWS = 200
 # The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BREAK = re.compile(r"(?<=\S)[ \n]")
@@ -34,9 +37,13 @@ class Tokenizer:
     """Encodes and decodes by the lines of a rank file (base64 token, rank)."""
 
     def __init__(self, rank_lines: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.leaves = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.bytes_of = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+    @cached_property
+    def leaves(self) -> tiktoken.Encoding:
+        """Encodes short texts; not needed for decoding."""
+        ranks = {token: rank for rank, token in self.bytes_of.items()}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str, leaf_chars: int = LEAF_CHARS) -> list[int]:
         if len(text) <= leaf_chars:
@@ -95,36 +102,46 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
         return file.read()
 
 
-def token_ids(text: Column, ranks: bytes) -> Column:
-    """array<int> of token ids; special tokens' strings are ordinary text, NULL gives NULL."""
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        own = tokenizer(ranks)
-        return pd.Series([None if t is None else np.array(own.encode(t), np.int32) for t in texts], dtype=object)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches, so that a worker holds few results at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
 
-    return encoded(text)
 
+def tokenize(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id`` and ``token_ids`` of every whole text; NULL and empty texts give an empty list.
+
+    The strings of special tokens are ordinary text.  Other columns are ignored.
+    """
+    rows = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
 
-def decoded_bytes(ids: Column, ranks: bytes) -> Column:
-    """The bytes that the token ids spell."""
-    @F.pandas_udf("binary")
-    def decoded(lists: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(ranks)
-        return pd.Series([None if x is None else own.decode(x.tolist()) for x in lists], dtype=object)
+        for batch in _slices(batches):
+            ids = [np.array(own.encode(text), np.int32) for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+            yield pa.record_batch([batch.column("doc_id"), lists], names=["doc_id", "token_ids"])
 
-    return decoded(ids)
+    return rows.mapInArrow(encode, StructType([rows.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))]))
 
 
-def tokenize(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every whole text; NULL and empty texts give an empty list."""
-    return docs.select(F.col(id_column).alias("doc_id"), token_ids(whole_text(text_column), ranks).alias("token_ids"))
+def detokenize(tokens: DataFrame, ranks: bytes) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that ``token_ids`` spell; NULL gives NULL."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = tokenizer(ranks)
+        for batch in _slices(batches):
+            texts = [None if ids is None else own.decode(ids) for ids in batch.column("token_ids").to_pylist()]
+            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+
+    return tokens.mapInArrow(decode, StructType([*tokens.schema.fields, StructField("decoded", BinaryType())]))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, per document."""
     ranks = read_ranks()
-    return (tokenize(table(spark, folder, "documents"), ranks)
-            .withColumn("decoded", decoded_bytes(F.col("token_ids"), ranks))
+    return (detokenize(tokenize(table(spark, folder, "documents"), ranks), ranks)
             .select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                     F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
