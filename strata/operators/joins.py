@@ -4,13 +4,14 @@
 lookup table:
 
 * When the lookup side is provably small (at most ``max_broadcast_rows``,
-  checked with a bounded ``limit`` count) it is broadcast, so the large side
-  is never shuffled and its skew does not matter.
+  checked by counting it) it is broadcast, so the large side is never shuffled
+  and its skew does not matter.
 * Otherwise both sides are shuffled on the key, and keys that hold at least
   ``hot_fraction`` of the driving rows are salted: their driving rows are
-  spread over ``salts`` sub-keys by a hash of the row, and the matching lookup
-  rows are replicated once per sub-key.  At most ``1 / hot_fraction`` keys can
-  be hot, so the list of hot keys has a proven size bound.
+  spread by a hash of the row over as many sub-keys as they exceed that
+  fraction, and the matching lookup rows are replicated once per sub-key.  At
+  most ``1 / hot_fraction`` keys can be hot, so the list of hot keys has a
+  proven size bound.  Rows with a NULL key, which match nothing, are spread too.
 """
 
 from __future__ import annotations
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 DEFAULT_HOT_FRACTION = 0.001
-DEFAULT_SALTS = 16
 
 # Session settings that override the defaults above for every lookup.
 MAX_BROADCAST_ROWS_SETTING = "strata.lookup.maxBroadcastRows"
 HOT_FRACTION_SETTING = "strata.lookup.hotFraction"
-SALTS_SETTING = "strata.lookup.salts"
 
 
 def _setting(df: DataFrame, name: str, default, kind):
@@ -35,17 +34,12 @@ def _setting(df: DataFrame, name: str, default, kind):
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is checked to be small, else ``df`` itself."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    """True when ``df`` has at most ``max_rows`` rows; each task sends one count, never rows."""
+    return df.count() <= max_rows
 
 
 def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
-    """Keys holding at least ``fraction`` of the rows, as a small one-column DataFrame ``k``.
+    """Keys ``k`` with at least ``fraction`` of the rows, NULL included, and how often they exceed it (``parts``).
 
     One pass counts rows per key (a partial, map-side aggregation, so hot
     keys do not skew it).  At most ``1 / fraction`` keys can qualify, so the
@@ -57,7 +51,7 @@ def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION)
     try:
         total = counts.agg(F.sum("n")).first()[0] or 0
         threshold = max(2, int(total * fraction))
-        hot = counts.where(F.col("k").isNotNull() & (F.col("n") >= threshold)).select("k")
+        hot = counts.where(F.col("n") >= threshold).select("k", F.ceil(F.col("n") / threshold).alias("parts"))
         rows = hot.collect()
         return df.sparkSession.createDataFrame(rows, hot.schema)
     finally:
@@ -74,15 +68,13 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: Column | str, right
     on the same driving column share one shuffle of the driving side.  A key
     given as an expression is computed into a helper column that is dropped
     from the result.  ``extra`` may refer to columns of both sides by name.
-    Limits not given come from the session settings ``strata.lookup.*`` or
+    ``salts`` fixes the number of sub-keys per hot key.  Limits not given come from the session settings ``strata.lookup.*`` or
     the module defaults.
     """
     if max_broadcast_rows is None:
         max_broadcast_rows = _setting(left, MAX_BROADCAST_ROWS_SETTING, DEFAULT_MAX_BROADCAST_ROWS, int)
     if hot_fraction is None:
         hot_fraction = _setting(left, HOT_FRACTION_SETTING, DEFAULT_HOT_FRACTION, float)
-    if salts is None:
-        salts = _setting(left, SALTS_SETTING, DEFAULT_SALTS, int)
     lt, lk = _keyed(left, left_key, "__strata_lk")
     rt, rk = _keyed(right, right_key, "__strata_rk")
     helpers = [c for c in ("__strata_lk", "__strata_rk") if c in (lk, rk)]
@@ -91,18 +83,20 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: Column | str, right
         cond = cond & extra
     if fits_broadcast(right, max_broadcast_rows):
         return lt.join(F.broadcast(rt), cond, how).drop(*helpers)
-    hot = hot_keys(lt, F.col(lk), hot_fraction).withColumn("__strata_hot", F.lit(True))
+    hot = hot_keys(lt, F.col(lk), hot_fraction)
+    hot = hot.select("k", (F.col("parts") if salts is None else F.lit(salts).cast("long")).alias("__strata_hot"))
     if hot.isEmpty():
         return lt.join(rt, cond, how).drop(*helpers)
     ls, rs, hk = "__strata_ls", "__strata_rs", "__strata_hk"
     hot = F.broadcast(hot.withColumnRenamed("k", hk))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     lt = (lt.join(hot, F.col(lk) == F.col(hk), "left")
-          .withColumn(ls, F.when(F.col("__strata_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("long")))
+          .withColumn(ls, F.when(F.col(lk).isNull(), F.pmod(row_hash, F.lit(int(1 / hot_fraction))))
+                      .when(F.col("__strata_hot").isNotNull(), F.pmod(row_hash, F.col("__strata_hot"))).otherwise(F.lit(0).cast("long")))
           .drop(hk, "__strata_hot"))
-    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    every_salt = F.sequence(F.lit(0).cast("long"), F.col("__strata_hot") - 1)
     rt = (rt.join(hot, F.col(rk) == F.col(hk), "left")
-          .withColumn(rs, F.explode(F.when(F.col("__strata_hot"), every_salt).otherwise(F.array(F.lit(0).cast("long")))))
+          .withColumn(rs, F.explode(F.when(F.col("__strata_hot").isNotNull(), every_salt).otherwise(F.array(F.lit(0).cast("long")))))
           .drop(hk, "__strata_hot"))
     return lt.join(rt, cond & (F.col(ls) == F.col(rs)), how).drop(*helpers, ls, rs)
 

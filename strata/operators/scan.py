@@ -19,13 +19,16 @@ def max_of_smaller(df: DataFrame, order_col: str, value_col: str, out: str,
                    partitions: int | None = None) -> DataFrame:
     """Add ``out``: the maximum ``value_col`` over rows with a strictly smaller ``order_col``.
 
-    ``order_col`` must be numeric; rows with a NULL ``order_col`` get NULL.
+    ``order_col`` may have any type that sorts; rows with a NULL ``order_col`` get NULL.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = "__strata_pid"
     ordered = durable_checkpoint(df.repartitionByRange(n, F.col(order_col).asc_nulls_first()))
-    tagged = ordered.withColumn(pid, F.spark_partition_id())
+    # The rank of the order value stands in for it, so a frame can end just below it.
+    rank = "__rank"
+    tagged = (ordered.withColumn(pid, F.spark_partition_id())
+              .withColumn(rank, F.dense_rank().over(Window.partitionBy(pid).orderBy(order_col))))
     # Rows without an order value take part in no comparison.
     counted = F.when(F.col(order_col).isNotNull(), F.col(value_col))
     # One maximum per partition reaches the driver (bounded by the partition
@@ -38,9 +41,9 @@ def max_of_smaller(df: DataFrame, order_col: str, value_col: str, out: str,
             best = value
     value_type = df.schema[value_col].dataType.simpleString()
     earlier = spark.createDataFrame(before, f"{pid} int, __before {value_type}")
-    within = F.max(counted).over(Window.partitionBy(pid).orderBy(F.col(order_col))
+    within = F.max(counted).over(Window.partitionBy(pid).orderBy(rank)
                                    .rangeBetween(Window.unboundedPreceding, -1))
     # One row per partition: a proven small side, safe to broadcast.
     return (tagged.withColumn("__within", within).join(F.broadcast(earlier), pid, "left")
             .withColumn(out, F.when(F.col(order_col).isNotNull(), F.greatest("__within", "__before")))
-            .drop(pid, "__within", "__before"))
+            .drop(pid, rank, "__within", "__before"))

@@ -12,16 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from strata.plans.feed import FEED_INGEST_SQL as _FEED_ROWS_SQL
-from strata.plans.feed import feed_ingest_rows
+from strata.plans.feed import feed_ingest_rows, feed_quarantine_rows
 from strata.plans.gold import GOLD_CTES_SQL as _GOLD_SQL
 from strata.plans.gold import Gold, build_dim_customers, build_dim_products, build_fact_sales, key_sales_lines
 from strata.plans.silver import Silver, build_silver
 from strata.session import new_run_id, resolve_as_of, scratch_folder
-from strata.sources.extracts import DEFAULT_MAX_ERRORS, MALFORMED, TooManyMalformedLines, parse_extract
+from strata.sources.conform import conform
+from strata.sources.extracts import CORRUPT, DEFAULT_MAX_ERRORS, MALFORMED, TooManyMalformedLines, parse_extract
 from strata.sources.folders import read_parquet_or_empty
-from strata.sources.schemas import GOLD_ORDER, TABLE_ORDER, bronze_schema
+from strata.sources.schemas import GOLD_ORDER, TABLE_ORDER, bronze_schema, silver_schema
 from strata.sources.store import LoadResult, Warehouse
 from strata.sources.tables import SourceTables, read_table
 
@@ -53,10 +55,10 @@ def load_extract(wh: Warehouse, table: str, path: str, run_id: str, max_errors:
     schema = bronze_schema(table)
     staging = f"{wh.root}/_staging/{table}/{run_id}"
     parse_extract(wh.spark, path, schema).write.mode("errorifexists").partitionBy(MALFORMED).parquet(staging)
-    staged = wh.spark.read.parquet(staging)
-    if MALFORMED not in staged.columns:
-        raise ValueError(f"extract {path} holds no lines")
-    malformed = F.col(MALFORMED).cast("boolean")
+    # The schema is declared, since an extract of only a header leaves no files to infer it from.
+    staged = wh.spark.read.schema(StructType(schema.fields + [
+        StructField(CORRUPT, StringType()), StructField(MALFORMED, BooleanType())])).parquet(staging)
+    malformed = F.col(MALFORMED)
     rejects = staged.where(malformed).count()
     if rejects > max_errors:
         raise TooManyMalformedLines(f"{table}: {rejects} malformed lines (at most {max_errors} allowed); "
@@ -104,22 +106,25 @@ def publish_gold(wh: Warehouse, run_id: str | None = None, as_of: dt.datetime |
     """Materialise both dimensions and the fact from one pinned silver state.
 
     The fact is keyed against the dimension tables as written, so every key
-    in it refers to a stored dimension row.
+    in it refers to a stored dimension row.  The three tables are published in
+    one step after all are written: until then, and if a write fails, readers
+    keep the previous three.
     """
     run_id = run_id or new_run_id()
     silver = Silver.from_tables({t: wh.read("silver", t) for t in TABLE_ORDER}, as_of)
     steps = {
         "dim_customers": lambda: build_dim_customers(silver.customers, silver.demographics, silver.locations),
         "dim_products": lambda: build_dim_products(silver.products, silver.categories),
-        "fact_sales": lambda: build_fact_sales(silver.sales, wh.read("gold", "dim_products"),
-                                               wh.read("gold", "dim_customers")),
+        "fact_sales": lambda: build_fact_sales(silver.sales, *[
+            wh.spark.read.parquet(wh.version_path("gold", t, run_id)) for t in ("dim_products", "dim_customers")]),
     }
     results = []
     for table in GOLD_ORDER:
-        result = wh.timed_load(run_id, "gold", table, lambda t=table: wh.write("gold", t, steps[t](), run_id))
+        result = wh.timed_load(run_id, "gold", table, lambda t=table: wh.write_version("gold", t, steps[t](), run_id))
         results.append(result)
         if result.status != "ok":
-            break
+            return results
+    wh.publish({("gold", t): wh.version_path("gold", t, run_id) for t in GOLD_ORDER})
     return results
 
 
@@ -208,6 +213,54 @@ def load_silver_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
     return results_frame(spark, load_silver(wh, as_of, bronze=SourceTables(spark, source_dir).all()))
 
 
+def _silver_table(spark: SparkSession, source_dir: str, table: str, as_of) -> DataFrame:
+    """Write one silver table from the snapshot and read it back."""
+    wh, run_id = new_warehouse(spark, "silver"), new_run_id()
+    built = build_silver(table, read_table(spark, source_dir, table), resolve_as_of(as_of))
+    result = wh.timed_load(run_id, "silver", table, lambda: wh.write("silver", table, conform(built, silver_schema(table)), run_id))
+    if result.status != "ok":
+        raise LoadFailed(result)
+    return wh.read("silver", table)
+
+
+def write_silver_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Clean the CRM customers into their silver table."""
+    return _silver_table(spark, source_dir, "crm_cust_info", as_of)
+
+
+def write_silver_products(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Clean the CRM product versions into their silver table."""
+    return _silver_table(spark, source_dir, "crm_prd_info", as_of)
+
+
+def write_silver_sales(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Clean the CRM sales lines into their silver table."""
+    return _silver_table(spark, source_dir, "crm_sales_details", as_of)
+
+
+def write_silver_demographics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Clean the ERP birth dates and genders into their silver table."""
+    return _silver_table(spark, source_dir, "erp_cust_az12", as_of)
+
+
+def write_silver_locations(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Clean the ERP customer countries into their silver table."""
+    return _silver_table(spark, source_dir, "erp_loc_a101", as_of)
+
+
+def write_silver_categories(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Copy the ERP product categories into their silver table."""
+    return _silver_table(spark, source_dir, "erp_px_cat_g1v2", as_of)
+
+
+def write_feed_quarantine(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Set the feed's malformed lines aside in a quarantine table and return it."""
+    path = scratch_folder(spark, "quarantine")
+    rejected = feed_quarantine_rows(read_table(spark, source_dir, "sales_feed_lines"))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
 def publish_gold_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Load silver from the snapshot, publish gold, and report each gold table's rows."""
     wh = new_warehouse(spark, "gold")
@@ -239,9 +292,13 @@ FACT_BY_YEAR_SCHEMA = ("order_number STRING, product_key BIGINT, customer_key BI
 
 
 def write_fact_by_year(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by order year (NULL dates in their own part), replacing ``path``."""
+    """Write the fact partitioned by order year (NULL dates in their own part), replacing ``path``.
+
+    A year with many rows is split over several tasks and files of the session's
+    advisory partition size.
+    """
     (fact.withColumn("order_year", F.year("order_date").cast("int"))
-     .repartition("order_year").write.mode("overwrite").partitionBy("order_year").parquet(path))
+     .hint("rebalance", "order_year").write.mode("overwrite").partitionBy("order_year").parquet(path))
 
 
 def read_fact_by_year(spark: SparkSession, path: str) -> DataFrame:
@@ -302,14 +359,6 @@ def incremental_fact_append(spark: SparkSession, source_dir: str, as_of=None) ->
 
 # --- DuckDB statements of the same results, over the raw tables -------------
 
-LOAD_SILVER_ROWS_SQL = f"""WITH {_GOLD_SQL}
-SELECT 'silver' AS layer, 'crm_cust_info' AS table_name, count(*) AS rows, 'ok' AS status FROM ci
-UNION ALL SELECT 'silver', 'crm_prd_info', count(*), 'ok' FROM pr
-UNION ALL SELECT 'silver', 'crm_sales_details', count(*), 'ok' FROM ss
-UNION ALL SELECT 'silver', 'erp_cust_az12', count(*), 'ok' FROM ca
-UNION ALL SELECT 'silver', 'erp_loc_a101', count(*), 'ok' FROM la
-UNION ALL SELECT 'silver', 'erp_px_cat_g1v2', count(*), 'ok' FROM px"""
-
 PUBLISH_GOLD_SQL = f"""WITH {_GOLD_SQL}
 SELECT 'dim_customers' AS table_name, count(*) AS rows FROM dc
 UNION ALL SELECT 'dim_products', count(*) FROM dp

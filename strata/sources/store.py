@@ -1,10 +1,14 @@
 """A warehouse of Parquet tables with safe full refreshes and a load log.
 
 Each write goes to a new version folder ``<root>/<layer>/<table>/<run_id>``;
-only after it succeeds is the catalog table repointed to it (``ALTER TABLE
-... SET LOCATION``).  A failed write therefore leaves the previous contents
-readable, and a rerun replaces rather than appends.  Version folders are
-immutable, so a reader that captured one sees a consistent state.
+only after it succeeds is the version published.  A failed write therefore
+leaves the previous contents readable, and a rerun replaces rather than
+appends.  Version folders are immutable, so a reader that captured one sees a
+consistent state.
+
+The versions in force are listed under ``<root>/_audit/versions``.  Publishing
+several tables appends one file, so they change together, and a later session
+without a shared catalog finds all tables again.
 
 Every load appends one row to the ``load_log`` table: run, layer, table, rows
 written, seconds, status and error details.
@@ -26,6 +30,7 @@ from strata.sources.schemas import TABLE_ORDER, bronze_schema, silver_schema
 
 LOG_SCHEMA = ("run_id STRING, layer STRING, table_name STRING, rows BIGINT, seconds DOUBLE, status STRING, "
               "error_class STRING, sql_state STRING, message STRING, logged_at TIMESTAMP_NTZ")
+VERSIONS_SCHEMA = "layer STRING, table_name STRING, path STRING, published_ns BIGINT"
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -44,8 +49,8 @@ class LoadResult:
 def _error_details(exc: BaseException) -> tuple[str, str | None, str]:
     if isinstance(exc, PySparkException):
         cls = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
-        return (cls or type(exc).__name__), exc.getSqlState(), str(exc)[:4000]
-    return type(exc).__name__, None, str(exc)[:4000]
+        return (cls or type(exc).__name__), exc.getSqlState(), str(exc)
+    return type(exc).__name__, None, str(exc)
 
 
 class Warehouse:
@@ -56,8 +61,12 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.log_path = f"{self.root}/_audit/load_log"
+        self.versions_path = f"{self.root}/_audit/versions"
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+        for (layer, table), path in self.current_versions().items():
+            if not self.exists(layer, table):
+                self._point(layer, table, path)
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -69,13 +78,14 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(layer, table))
 
     def location(self, layer: str, table: str) -> str | None:
-        if not self.exists(layer, table):
-            return None
-        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(layer, table)}").collect()
-        for r in rows:
-            if r[0] == "Location":
-                return r[1]
-        return None
+        """The folder in force; NULL for a table never loaded and for a view."""
+        return None if self.kind(layer, table) == "VIEW" else self.current_versions().get((layer, table))
+
+    def current_versions(self) -> dict[tuple[str, str], str]:
+        """The folder in force of each (layer, table)."""
+        log = read_parquet_or_empty(self.spark, self.versions_path, VERSIONS_SCHEMA)
+        latest = log.groupBy("layer", "table_name").agg(F.max_by("path", "published_ns").alias("path"))
+        return {(r["layer"], r["table_name"]): r["path"] for r in latest.collect()}
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The table's current version, pinned to its folder."""
@@ -90,7 +100,16 @@ class Warehouse:
             return None
         return self.spark.catalog.getTable(self.qualified(layer, table)).tableType
 
-    def publish(self, layer: str, table: str, path: str) -> None:
+    def publish(self, versions: dict[tuple[str, str], str]) -> None:
+        """Put the given folders in force, all at once."""
+        now = time.time_ns()
+        rows = [(layer, table, path, now) for (layer, table), path in versions.items()]
+        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
+        for (layer, table), path in versions.items():
+            self._point(layer, table, path)
+
+    def _point(self, layer: str, table: str, path: str) -> None:
+        """Let the catalog's name for the table refer to ``path``."""
         name = self.qualified(layer, table)
         if self.kind(layer, table) == "VIEW":
             # Materialising replaces a published view of the same name.
@@ -106,15 +125,19 @@ class Warehouse:
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> int:
         """Write a new version and publish it; returns the rows written."""
+        rows = self.write_version(layer, table, df, run_id, partition_by)
+        self.publish({(layer, table): self.version_path(layer, table, run_id)})
+        return rows
+
+    def write_version(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> int:
+        """Write a new version without publishing it; returns the rows written."""
         path = self.version_path(layer, table, run_id)
         obs = Observation(f"rows_{layer}_{table}_{run_id}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = int(obs.get["rows"])
-        self.publish(layer, table, path)
-        return rows
+        return int(obs.get["rows"])
 
     def create_layers(self, replace: bool = False, run_id: str = "empty") -> None:
         """Create the twelve bronze and silver tables empty, in their declared schemas.
@@ -151,7 +174,3 @@ class Warehouse:
             result = LoadResult(layer, table, None, time.monotonic() - start, "failed", cls, state, msg)
         self.log(run_id, [result])
         return result
-
-
-def run_id_now() -> str:
-    return new_run_id()

@@ -81,7 +81,8 @@ class FeedIngest:
                    .persist(StorageLevel.MEMORY_AND_DISK))
         new = decided.where(F.col("is_new")).select("file_name", "delivered_at")
         lines = batch.join(decided.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
-        continuing = decided.where(~F.col("is_new")).select("file_name")
+        # A redelivery brings no line of the registered delivery and needs no look at earlier output.
+        continuing = lines.join(decided.where(~F.col("is_new")).select("file_name"), "file_name", "left_semi").select("file_name").distinct()
         if continuing.take(1):
             # Lines of a continued delivery already written by an earlier batch
             # (clean or quarantined) are not written again.

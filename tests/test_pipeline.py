@@ -14,7 +14,9 @@ from strata.plans.pipeline import (
     load_silver,
     publish_gold,
     publish_views,
+    read_fact_by_year,
     warehouse_refresh,
+    write_fact_by_year,
 )
 from strata.sources.extracts import TooManyMalformedLines, parse_extract, read_extract
 from strata.sources.schemas import TABLE_ORDER, bronze_schema
@@ -200,3 +202,63 @@ def test_fact_by_year_rewrite_replaces_and_year_filters_prune(spark, tmp_path):
     assert table.where(F.col("order_year").isNull()).count() == fact.where(F.col("order_date").isNull()).count()
     plan = table.where(F.col("order_year") == 2012)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan
+
+
+def test_blank_lines_count_as_malformed_and_a_header_alone_is_an_empty_table(spark, tmp_path):
+    """The extract lines are made up."""
+    wh = Warehouse(spark, str(tmp_path / "wh"), "blank")
+    extract = tmp_path / "cats.csv"
+    extract.write_text("id,cat,subcat,maintenance\nAC_BR,Accessories,Racks,Yes\n   \n\nAC_HE,Accessories,Helmets,No\n")
+    source = {"erp_px_cat_g1v2": str(extract)}
+    assert load_bronze(wh, source, tables=list(source), max_errors=1)[0].status == "failed"
+    result = load_bronze(wh, source, tables=list(source), max_errors=2)[0]
+    assert (result.status, result.rows) == ("ok", 2)
+    extract.write_text("id,cat,subcat,maintenance\n")
+    result = load_bronze(wh, source, tables=list(source))[0]
+    assert (result.status, result.rows) == ("ok", 0)
+    assert wh.read("bronze", "erp_px_cat_g1v2").count() == 0
+
+
+def test_failed_fact_write_leaves_every_order_with_its_customer(spark, small_dir, tmp_path, monkeypatch):
+    from strata.plans import pipeline
+    from strata.sources.tables import SourceTables
+
+    def orders_of_customers(warehouse):
+        fact, people = warehouse.read("gold", "fact_sales"), warehouse.read("gold", "dim_customers")
+        return {tuple(r) for r in fact.join(people, "customer_key").select("order_number", "customer_id").collect()}
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), "together")
+    tables = SourceTables(spark, small_dir).all()
+    late = tables | {"crm_cust_info": tables["crm_cust_info"].where("cst_id % 3 = 0")}
+    load_silver(wh, bronze=late)
+    publish_gold(wh)
+    before = orders_of_customers(wh)
+    load_silver(wh, bronze=tables)
+
+    def fail(*_):
+        raise RuntimeError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, "build_fact_sales", fail)
+        assert publish_gold(wh)[-1].status == "failed"
+    assert orders_of_customers(wh) == before
+    # A warehouse opened under another name, as after a restart, finds the same tables.
+    again = Warehouse(spark, wh.root, "reopened")
+    assert orders_of_customers(again) == before and again.exists("silver", "crm_sales_details")
+    assert publish_gold(wh)[-1].status == "ok"
+    assert orders_of_customers(again) > before
+
+
+def test_large_years_are_split_over_several_files(spark, tmp_path):
+    fact = spark.range(60_000).selectExpr(
+        "concat('SO', id) AS order_number", "id AS product_key", "id AS customer_key",
+        "date_add(DATE'2012-01-01', CAST(id % 700 AS INT)) AS order_date", "DATE'2013-01-01' AS shipping_date",
+        "DATE'2013-01-01' AS due_date", "1 AS sales_amount", "1 AS quantity", "1 AS price")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "64k")
+    try:
+        write_fact_by_year(fact, str(tmp_path / "fact"))
+    finally:
+        spark.conf.unset(setting)
+    assert len(list((tmp_path / "fact" / "order_year=2012").glob("*.parquet"))) > 1
+    assert read_fact_by_year(spark, str(tmp_path / "fact")).count() == 60_000
