@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
+    """Token ids of every document; each file of the mix stays one stretch in its order."""
     return byte_bpe.tokenize(docs, byte_bpe.read_ranks())
 
 

@@ -46,7 +46,8 @@ def phases(blocks: dict[str, int], shares: dict[str, int]) -> list[tuple]:
 
     An entry is (source, first block of the phase, end block, share, place,
     first slot of the phase, period, slot in the period).  A phase ends with the
-    last block of the source that runs out first.
+    last block of the source that runs out first; one that is shorter than its
+    period lists only the slots it reaches.
     """
     done, start, entries = dict.fromkeys(blocks, 0), 0, []
     while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
@@ -61,7 +62,7 @@ def phases(blocks: dict[str, int], shares: dict[str, int]) -> list[tuple]:
             end = done[source] + periods * share + sum(slot < rest for slot in slots[source])
             if end > done[source]:
                 entries += [(source, done[source], end, share, place, start, len(pattern), slot)
-                            for place, slot in enumerate(slots[source])]
+                            for place, slot in enumerate(slots[source]) if slot < length]
             done[source] = end
         start += length
     return entries
