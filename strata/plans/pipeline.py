@@ -128,30 +128,44 @@ def publish_gold(wh: Warehouse, run_id: str | None = None, as_of: dt.datetime |
     return results
 
 
+# Both dimension views number their rows by parts that follow the key order: the rows of
+# earlier parts are counted, and only rows of one part are sorted together.
 GOLD_VIEWS_SQL = {
     "dim_customers": """
-SELECT CAST(row_number() OVER (ORDER BY customer_id, customer_number, firstname, lastname, country,
-           marital_status, gender, birthdate, create_date) AS BIGINT) AS customer_key, *
-FROM (
+WITH customers AS (
   SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number, ci.cst_firstname AS firstname,
          ci.cst_lastname AS lastname, la.cntry AS country, ci.cst_marital_status AS marital_status,
          CASE WHEN upper(ci.cst_gndr) IN ('MALE', 'FEMALE') THEN ci.cst_gndr ELSE coalesce(ca.gen, ci.cst_gndr) END
            AS gender,
-         ca.bdate AS birthdate, ci.cst_create_date AS create_date
+         ca.bdate AS birthdate, ci.cst_create_date AS create_date, ci.cst_id DIV 10000 AS part
   FROM {silver}.crm_cust_info ci
   LEFT JOIN {silver}.erp_cust_az12 ca ON upper(rtrim(ci.cst_key)) = upper(rtrim(ca.cid))
-  LEFT JOIN {silver}.erp_loc_a101 la ON upper(rtrim(ci.cst_key)) = upper(rtrim(la.cid)))""",
+  LEFT JOIN {silver}.erp_loc_a101 la ON upper(rtrim(ci.cst_key)) = upper(rtrim(la.cid))),
+parts AS (
+  SELECT part, sum(n) OVER (ORDER BY part) - n AS earlier
+  FROM (SELECT part, count(*) AS n FROM customers GROUP BY part))
+SELECT earlier + row_number() OVER (PARTITION BY c.part ORDER BY customer_id, customer_number, firstname, lastname,
+           country, marital_status, gender, birthdate, create_date) AS customer_key,
+       customer_id, customer_number, firstname, lastname, country, marital_status, gender, birthdate, create_date
+FROM customers c JOIN parts p ON c.part <=> p.part""",
     "dim_products": """
-SELECT CAST(row_number() OVER (ORDER BY start_date, upper(rtrim(product_number)), product_id, product_number,
-           product_name, category_id, category, subcategory, maintenance, product_cost, product_line) AS BIGINT)
-         AS product_key, *
-FROM (
+WITH products AS (
   SELECT pr.prd_id AS product_id, pr.prd_key AS product_number, pr.prd_nm AS product_name,
          pr.cat_id AS category_id, px.cat AS category, px.subcat AS subcategory, px.maintenance,
-         pr.prd_cost AS product_cost, pr.prd_line AS product_line, pr.prd_start_dt AS start_date
+         pr.prd_cost AS product_cost, pr.prd_line AS product_line, pr.prd_start_dt AS start_date,
+         struct(pr.prd_start_dt, left(upper(rtrim(pr.prd_key)), 4)) AS part
   FROM {silver}.crm_prd_info pr
   LEFT JOIN {silver}.erp_px_cat_g1v2 px ON upper(rtrim(pr.cat_id)) = upper(rtrim(px.id))
-  WHERE pr.prd_end_dt IS NULL)""",
+  WHERE pr.prd_end_dt IS NULL),
+parts AS (
+  SELECT part, sum(n) OVER (ORDER BY part) - n AS earlier
+  FROM (SELECT part, count(*) AS n FROM products GROUP BY part))
+SELECT earlier + row_number() OVER (PARTITION BY c.part ORDER BY start_date, upper(rtrim(product_number)), product_id,
+           product_number, product_name, category_id, category, subcategory, maintenance, product_cost, product_line)
+         AS product_key,
+       product_id, product_number, product_name, category_id, category, subcategory, maintenance, product_cost,
+       product_line, start_date
+FROM products c JOIN parts p ON c.part <=> p.part""",
     "fact_sales": """
 SELECT ss.sls_ord_num AS order_number, dp.product_key, dc.customer_key, ss.sls_order_dt AS order_date,
        ss.sls_ship_dt AS shipping_date, ss.sls_due_dt AS due_date, ss.sls_sales AS sales_amount,
@@ -166,9 +180,7 @@ def publish_views(wh: Warehouse) -> list[str]:
     """Create or replace the three gold views over the silver tables.
 
     Views re-read silver on every query, so they always reflect its current
-    version.  Their surrogate keys use a global ``row_number`` window, which
-    Spark evaluates in one task; materialise gold with :func:`publish_gold`
-    for large dimensions.
+    version, and number their rows as :func:`publish_gold` does.
     """
     names = []
     for view in GOLD_ORDER:

@@ -151,6 +151,23 @@ def test_views_follow_silver_without_republishing(spark, tmp_path):
     assert wh.read("gold", "dim_customers").count() == 3
 
 
+def test_view_keys_equal_published_keys(spark, tmp_path):
+    from strata.sources.tables import SourceTables
+    from tests.conftest import data_root
+
+    wh = warehouse(spark, tmp_path)
+    bronze = SourceTables(spark, os.path.join(data_root(), "sf0.001")).all()
+    # Ids far apart fall into different parts of the numbering.
+    spread = bronze["crm_cust_info"].withColumn("cst_id", F.col("cst_id") * 977)
+    load_silver(wh, AS_OF, bronze=bronze | {"crm_cust_info": spread})
+    publish_views(wh)
+    tables = ("dim_customers", "dim_products")
+    views = {t: sorted(spark.table(wh.qualified("gold", t)).collect(), key=repr) for t in tables}
+    publish_gold(wh, as_of=AS_OF)
+    for t in tables:
+        assert views[t] == sorted(wh.read("gold", t).collect(), key=repr), t
+
+
 def test_create_layers_makes_empty_typed_tables_and_keeps_loaded_ones(spark, tmp_path):
     wh = warehouse(spark, tmp_path)
     wh.create_layers()
