@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from strata.plans.feed import FEED_INGEST_SQL as _FEED_ROWS_SQL
-from strata.plans.feed import feed_ingest_rows, feed_quarantine_rows
+from strata.plans.feed import feed_quarantine_rows
 from strata.plans.gold import GOLD_CTES_SQL as _GOLD_SQL
-from strata.plans.gold import Gold, build_dim_customers, build_dim_products, build_fact_sales, key_sales_lines
+from strata.plans.gold import Gold, build_dim_customers, build_dim_products, build_fact_sales
 from strata.plans.silver import Silver, build_silver
 from strata.session import new_run_id, resolve_as_of, scratch_folder
 from strata.sources.conform import conform
 from strata.sources.extracts import CORRUPT, DEFAULT_MAX_ERRORS, MALFORMED, TooManyMalformedLines, parse_extract
-from strata.sources.folders import read_parquet_or_empty
 from strata.sources.schemas import GOLD_ORDER, TABLE_ORDER, bronze_schema, silver_schema
 from strata.sources.store import LoadResult, Warehouse
 from strata.sources.tables import SourceTables, read_table
@@ -273,16 +271,19 @@ def write_feed_quarantine(spark: SparkSession, source_dir: str, as_of=None) -> D
     return spark.read.schema(rejected.schema).parquet(path)
 
 
+def refresh_from_tables(wh: Warehouse, bronze: dict[str, DataFrame], as_of: dt.datetime | None = None) -> list[LoadResult]:
+    """Silver and gold from the given bronze tables; returns the gold loads and raises at the first failure."""
+    run_id, results = new_run_id(), []
+    for step in (lambda: load_silver(wh, as_of, run_id, bronze), lambda: publish_gold(wh, run_id, as_of)):
+        results = step()
+        if results[-1].status != "ok":
+            raise LoadFailed(results[-1])
+    return results
+
+
 def publish_gold_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Load silver from the snapshot, publish gold, and report each gold table's rows."""
-    wh = new_warehouse(spark, "gold")
-    run_id = new_run_id()
-    failed = [r for r in load_silver(wh, as_of, run_id, SourceTables(spark, source_dir).all()) if r.status != "ok"]
-    if failed:
-        raise LoadFailed(failed[0])
-    results = publish_gold(wh, run_id, as_of)
-    if results[-1].status != "ok":
-        raise LoadFailed(results[-1])
+    results = refresh_from_tables(new_warehouse(spark, "gold"), SourceTables(spark, source_dir).all(), as_of)
     return spark.createDataFrame([(r.table_name, r.rows) for r in results], "table_name STRING, rows BIGINT")
 
 
@@ -325,50 +326,6 @@ def fact_sales_by_year_write(spark: SparkSession, source_dir: str, as_of=None) -
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("sales_amount").cast("long")).alias("revenue")))
 
 
-# --- incremental fact -----------------------------------------------------------
-
-APPEND_COLUMNS = ["file_name", "line_no", "order_number", "product_key", "customer_key", "order_date",
-                  "shipping_date", "due_date", "sales_amount", "quantity", "price"]
-FACT_TABLE_SCHEMA = ("order_number STRING, product_key BIGINT, customer_key BIGINT, order_date DATE, "
-                     "shipping_date DATE, due_date DATE, sales_amount INT, quantity INT, price INT, "
-                     "file_name STRING, line_no INT, load_id STRING")
-
-
-def append_feed_to_fact(feed_rows: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
-                        fact_path: str, load_id: str | None = None) -> DataFrame:
-    """Key cleaned feed lines against the dimensions and append them to the fact.
-
-    Existing fact rows are never rewritten: each append is a new
-    ``load_id=...`` folder.  Files whose lines are already in the fact are
-    skipped, so appending the same files again adds nothing.  Returns the
-    appended rows.
-    """
-    spark = feed_rows.sparkSession
-    load_id = load_id or new_run_id()
-    existing = read_parquet_or_empty(spark, fact_path, FACT_TABLE_SCHEMA)
-    done = existing.where(F.col("file_name").isNotNull()).select("file_name").distinct()
-    fresh = feed_rows.join(done, "file_name", "left_anti")
-    keyed = key_sales_lines(fresh, dim_products, dim_customers, keep=["file_name", "line_no"])
-    target = f"{fact_path.rstrip('/')}/load_id={load_id}"
-    keyed.select(*APPEND_COLUMNS).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select(*APPEND_COLUMNS)
-
-
-def write_base_fact(fact: DataFrame, fact_path: str) -> None:
-    """The initial fact load, as the ``load_id=base`` folder."""
-    (fact.withColumn("file_name", F.lit(None).cast("string")).withColumn("line_no", F.lit(None).cast("int"))
-     .write.mode("errorifexists").parquet(f"{fact_path.rstrip('/')}/load_id=base"))
-
-
-def incremental_fact_append(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Publish the fact, then append the feed's cleaned lines keyed against the dimensions."""
-    g = Gold.from_folder(spark, source_dir, as_of)
-    fact_path = scratch_folder(spark, "fact")
-    write_base_fact(g.fact_sales, fact_path)
-    feed_rows = feed_ingest_rows(read_table(spark, source_dir, "sales_feed_lines"))
-    return append_feed_to_fact(feed_rows, g.dim_products, g.dim_customers, fact_path)
-
-
 # --- DuckDB statements of the same results, over the raw tables -------------
 
 PUBLISH_GOLD_SQL = f"""WITH {_GOLD_SQL}
@@ -381,12 +338,3 @@ PUBLISH_VIEWS_SQL = PUBLISH_GOLD_SQL.replace("table_name", "view_name")
 FACT_SALES_BY_YEAR_WRITE_SQL = f"""WITH {_GOLD_SQL}
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS rows, CAST(sum(sales_amount) AS BIGINT) AS revenue
 FROM fs GROUP BY 1"""
-
-INCREMENTAL_FACT_APPEND_SQL = f"""WITH {_GOLD_SQL},
-fr AS ({_FEED_ROWS_SQL})
-SELECT fr.file_name, fr.line_no, fr.sls_ord_num AS order_number, dp.product_key, dc.customer_key,
-       fr.sls_order_dt AS order_date, fr.sls_ship_dt AS shipping_date, fr.sls_due_dt AS due_date,
-       fr.sls_sales AS sales_amount, fr.sls_quantity AS quantity, fr.sls_price AS price
-FROM fr
-LEFT JOIN dp ON upper(rtrim(fr.sls_prd_key)) = upper(rtrim(dp.product_number))
-LEFT JOIN dc ON fr.sls_cust_id = dc.customer_id"""

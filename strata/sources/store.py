@@ -3,8 +3,8 @@
 Each write goes to a new version folder ``<root>/<layer>/<table>/<run_id>``;
 only after it succeeds is the version published.  A failed write therefore
 leaves the previous contents readable, and a rerun replaces rather than
-appends.  Version folders are immutable, so a reader that captured one sees a
-consistent state.
+appends.  Files of a version never change, so a reader that captured one sees a
+consistent state; :meth:`Warehouse.append` only adds files.
 
 The versions in force are listed under ``<root>/_audit/versions``.  Publishing
 several tables appends one file, so they change together, and a later session
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from strata.session import new_run_id
 from strata.sources.folders import read_parquet_or_empty
-from strata.sources.schemas import TABLE_ORDER, bronze_schema, silver_schema
+from strata.sources.schemas import GOLD_DDL, TABLE_ORDER, bronze_schema, silver_schema
 
 LOG_SCHEMA = ("run_id STRING, layer STRING, table_name STRING, rows BIGINT, seconds DOUBLE, status STRING, "
               "error_class STRING, sql_state STRING, message STRING, logged_at TIMESTAMP_NTZ")
@@ -92,7 +92,14 @@ class Warehouse:
         loc = self.location(layer, table)
         if loc is None:
             raise ValueError(f"{self.qualified(layer, table)} has not been loaded")
-        return self.spark.read.parquet(loc)
+        return self._files(layer, table, loc)
+
+    def _files(self, layer: str, table: str, path: str) -> DataFrame:
+        """The rows of a version.  Appended gold files may have further columns, which only those who name them see."""
+        reader = self.spark.read
+        if layer == "gold" and table in GOLD_DDL:
+            reader = reader.schema(GOLD_DDL[table])
+        return reader.parquet(path)
 
     def kind(self, layer: str, table: str) -> str | None:
         """'VIEW', 'EXTERNAL' or 'MANAGED', or None when nothing has the name."""
@@ -118,7 +125,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            columns = f"({GOLD_DDL[table]})" if layer == "gold" and table in GOLD_DDL else ""
+            self.spark.sql(f"CREATE TABLE {name} {columns} USING parquet LOCATION '{path}'")
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{table}/{run_id}"
@@ -139,6 +147,15 @@ class Warehouse:
         writer.parquet(path)
         return int(obs.get["rows"])
 
+    def append(self, layer: str, table: str, df: DataFrame, run_id: str) -> None:
+        """Add rows to the version in force without touching stored ones; starts the table if there is none."""
+        current = self.location(layer, table)
+        if current is None:
+            self.write(layer, table, df, run_id)
+        else:
+            df.write.mode("append").parquet(current)
+            self.spark.sql(f"REFRESH TABLE {self.qualified(layer, table)}")
+
     def create_layers(self, replace: bool = False, run_id: str = "empty") -> None:
         """Create the twelve bronze and silver tables empty, in their declared schemas.
 

@@ -181,30 +181,6 @@ def test_create_layers_makes_empty_typed_tables_and_keeps_loaded_ones(spark, tmp
     assert wh.read("bronze", "crm_cust_info").count() == 0
 
 
-def test_fact_append_skips_files_already_appended(spark, tmp_path):
-    from strata.plans.feed import feed_ingest_rows
-    from strata.plans.gold import Gold
-    from strata.plans.pipeline import append_feed_to_fact, write_base_fact
-    from strata.sources.tables import read_table
-    from tests.conftest import data_root
-
-    folder = os.path.join(data_root(), "sf0.001")
-    g = Gold.from_folder(spark, folder)
-    fact_path = str(tmp_path / "fact")
-    write_base_fact(g.fact_sales, fact_path)
-    base_rows = spark.read.parquet(fact_path).count()
-    rows = feed_ingest_rows(read_table(spark, folder, "sales_feed_lines"))
-    first = append_feed_to_fact(rows, g.dim_products, g.dim_customers, fact_path).count()
-    # Repeated lookup keys repeat a line, so there can be more rows than lines.
-    assert first >= rows.count() > 0
-    assert spark.read.parquet(fact_path).where(F.col("load_id") != "base").select("file_name", "line_no") \
-        .distinct().count() == rows.count()
-    assert append_feed_to_fact(rows, g.dim_products, g.dim_customers, fact_path).count() == 0
-    table = spark.read.parquet(fact_path)
-    assert table.count() == base_rows + first
-    assert table.where(F.col("load_id") == "base").count() == base_rows
-
-
 def test_fact_by_year_rewrite_replaces_and_year_filters_prune(spark, tmp_path):
     from strata.plans.gold import Gold
     from strata.plans.pipeline import read_fact_by_year, write_fact_by_year
