@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import component_roots
@@ -71,7 +71,12 @@ def with_fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       of_text(F.col(text_column).cast("string")).alias("bits"))
+                       of_text(F.col(text_column).cast("string")).alias("bits"), _text_hash(F.col(text_column)).alias("text_hash"))
+
+
+def _text_hash(text: Column) -> Column:
+    """Tells apart rows that share an id."""
+    return F.xxhash64(text.cast("string"))
 
 
 # -- bit order and candidate counts ------------------------------------------------
@@ -233,45 +238,56 @@ def connecting_links(bits: np.ndarray, distance: int) -> list[tuple[int, int]]:
 
 
 def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Links ``a``, ``b`` between ids that connect all fingerprints within ``distance`` bits.
+    """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits.
 
-    ``prints`` has one row per distinct fingerprint: ``doc_id`` and ``bits``.
+    ``prints`` has one row per distinct fingerprint (``bits``).
     """
     plan = probe_plan(prints, distance)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bits = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "bits"))
+            bits = batch.column(0).to_numpy(zero_copy_only=False)
             for part, values, rows in plan.probes(bits):
-                yield pa.record_batch({"part": np.full(len(rows), part, np.int32), "value": values.view(np.int64),
-                                       "doc_id": ids[rows], "bits": bits[rows]})
+                yield pa.record_batch({"part": np.full(len(rows), part, np.int32), "value": values.view(np.int64), "bits": bits[rows]})
 
-    probes = stored(prints.mapInArrow(probe, "part int, value long, doc_id long, bits long"), "probes")
+    probes = stored(prints.select("bits").mapInArrow(probe, "part int, value long, bits long"), "probes")
     sizes = probes.groupBy("part", "value").count()
     large = (sizes.where(F.col("count") > block_rows)
              .select("part", "value", F.ceil(F.col("count") / block_rows).alias("blocks")))
     # A member of a large bucket goes to every pair of blocks that holds its own block.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("bits"), F.col("blocks"))
     pair = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))) \
         .otherwise(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                                lambda other: F.struct(F.least(other, own).alias("low"), F.greatest(other, own).alias("high"))))
     buckets = (probes.join(large, ["part", "value"], "left").withColumn("pair", F.explode(pair))
-               .groupBy("part", "value", "pair").agg(F.collect_list(F.struct("doc_id", "bits")).alias("members"))
+               .groupBy("part", "value", "pair").agg(F.collect_list("bits").alias("members"))
                .where(F.size("members") > 1).select("members"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(0)
-            ends, members = lists.offsets.to_numpy(), lists.values
-            ids, bits = (members.field(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "bits"))
+            ends, bits = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
             links = [(start + a, start + b) for start, end in zip(ends[:-1], ends[1:], strict=True)
                      for a, b in connecting_links(bits[start:end], distance)]
             at = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.record_batch({"a": ids[at[:, 0]], "b": ids[at[:, 1]]})
+            yield pa.record_batch({"a": bits[at[:, 0]], "b": bits[at[:, 1]]})
 
     return buckets.mapInArrow(verify, "a long, b long").where("a <> b")
 
 
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, distance: int) -> DataFrame:
+    """``doc_id``, ``bits``, ``text_hash`` and ``component_id`` of every row."""
+    found = stored(with_fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
+    prints = stored(found.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    roots = component_roots(fingerprint_links(prints, distance))
+    linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    least = (linked.join(prints, linked["node"] == prints["bits"]).groupBy("root")
+             .agg(F.min("least").alias("component_id")))
+    groups = (prints.join(linked.join(least, "root"), prints["bits"] == F.col("node"), "left")
+              .select("bits", F.coalesce("component_id", "least").alias("component_id")))
+    return found.join(groups, "bits")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -279,22 +295,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex
     digits) and ``component_id``, the smallest id in the group; other columns are
     ignored.  NULL and blank texts have fingerprint zero and are linked like any
-    other.  Rows without an id get their group's component, NULL if no row of
-    their fingerprint has an id.
+    other.  Rows without an id link others too; their component is NULL if no row
+    of the group has an id.  Rows that share an id are grouped by their own texts.
     """
-    found = stored(with_fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
-    prints = stored(found.groupBy("bits").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"), "distinct-fingerprints")
-    roots = component_roots(fingerprint_links(prints, distance))
-    groups = (prints.join(roots, prints["doc_id"] == roots["node"], "left")
-              .select("bits", F.coalesce("root", "doc_id").alias("component_id")))
-    return (found.join(groups, "bits", "left")
+    return (_grouped(docs, id_column, text_column, shingle_words, distance)
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with all its columns, keeping the smallest id of each group; rows without an id stay."""
-    dropped = near_duplicates(docs, id_column, text_column).where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs[id_column].cast("long") == dropped["_dropped_id"], "left_anti")
+    dropped = (_grouped(docs, id_column, text_column, SHINGLE_WORDS, MAX_DISTANCE).where("component_id <> doc_id")
+               .select(F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_text")))
+    same = (docs[id_column].cast("long") == F.col("_dropped_id")) & (_text_hash(docs[text_column]) == F.col("_dropped_text"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

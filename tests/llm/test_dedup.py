@@ -72,16 +72,14 @@ def test_links_connect_all_fingerprints_within_the_distance(spark):
             start ^= int(np.int64(np.uint64(sum(1 << int(b) for b in rng.choice(64, 3, replace=False)))))
             bits.add(start)
     bits |= {sum(1 << int(b) for b in rng.choice(60, 2, replace=False)) for _ in range(200)}
-    rows = list(enumerate(sorted(bits)))
-    links = simhash.fingerprint_links(spark.createDataFrame(rows, "doc_id long, bits long"), block_rows=16)
-    near = [(a, b) for a, x in rows for b, y in rows if a < b and ((x ^ y) % 2**64).bit_count() <= 3]
+    links = simhash.fingerprint_links(spark.createDataFrame([(b,) for b in bits], "bits long"), block_rows=16)
+    near = [(a, b) for a in bits for b in bits if a < b and ((a ^ b) % 2**64).bit_count() <= 3]
     got = [tuple(r) for r in links.collect()]
     assert set(map(tuple, map(sorted, got))) <= set(near)
-    ids = [i for i, _ in rows]
-    want = smallest_reachable(ids, near)
-    assert smallest_reachable(ids, got) == want
+    want = smallest_reachable(bits, near)
+    assert smallest_reachable(bits, got) == want
     roots = dict(tuple(r) for r in component_roots(links).collect())
-    assert {i: roots.get(i, i) for i in ids} == want
+    assert {b: roots.get(b, b) for b in bits} == want
 
 
 def test_thresholds_are_the_cheapest_with_the_given_sum():
@@ -100,3 +98,11 @@ def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     assert by_id[None] == by_id[3] == by_id[50] and by_id[3][1] == 3
     assert simhash.without_near_duplicates(odd_documents).columns == odd_documents.columns
     assert simhash.near_duplicates(no_documents).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    copied, other = " ".join(f"word{i}" for i in range(40)), " ".join(f"term{i}" for i in range(40))
+    docs = spark.createDataFrame([(3, copied), (5, copied), (5, other), (7, other), (None, "lone text")], "doc_id long, text string")
+    groups = sorted((r["doc_id"] or 0, r["component_id"]) for r in simhash.near_duplicates(docs).collect() if r["doc_id"])
+    assert groups == [(3, 3), (5, 3), (5, 5), (7, 5)]
+    assert {tuple(r) for r in simhash.without_near_duplicates(docs).collect()} == {(3, copied), (5, other), (None, "lone text")}
