@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +50,12 @@ def find_candidates(text: str) -> list[tuple[int, int, str, int, str]]:
         for match in (_LONG_HEX if kind == "hex" else pattern).finditer(text):
             if len(match[group]) >= least:
                 found.append((match.start(), number, kind, match.end(), match[group]))
-    taken = [(start, end) for start, _, _, end, _ in found]
+    taken = sorted((start, end) for start, _, _, end, _ in found)
+    reach = list(accumulate((end for _, end in taken), max))
     for match in _TOKEN.finditer(text):
-        if _looks_random(match[0]) and all(match.end() <= start or end <= match.start() for start, end in taken):
+        # Of the spans that start before the token ends, one reaches into it if the furthest does.
+        before = bisect_left(taken, (match.end(),))
+        if _looks_random(match[0]) and (before == 0 or reach[before - 1] <= match.start()):
             found.append((match.start(), len(PATTERNS), "token", match.end(), match[0]))
     return [(*span, hashlib.sha256(value.encode()).hexdigest()) for *span, value in sorted(found)]
 
