@@ -30,6 +30,8 @@ LEAF_CHARS = 4096
 SLICE_ROWS = 200
 # The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space too long for the pattern's look-ahead, which needs stack for each character.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _BREAK = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -39,15 +41,35 @@ class Tokenizer:
     def __init__(self, rank_lines: bytes):
         self.bytes_of = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_lines.splitlines())}
 
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {token: rank for rank, token in self.bytes_of.items()}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def leaves(self) -> tiktoken.Encoding:
-        """Encodes short texts; not needed for decoding."""
-        ranks = {token: rank for rank, token in self.bytes_of.items()}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        """Splits a text and encodes it; not needed for decoding."""
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """Encodes a text as a single match of the split pattern."""
+        return self._encoding(r"(?s:.+)")
+
+    def encode_whole(self, text: str) -> list[int]:
+        """Ids of a text without halving it.
+
+        A run of white space is one match, less its last character if the text goes on.
+        """
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.leaves.encode_ordinary(text[done:run.start()]) + self.unsplit.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + self.leaves.encode_ordinary(text[done:])
 
     def encode(self, text: str, leaf_chars: int = LEAF_CHARS) -> list[int]:
         if len(text) <= leaf_chars:
-            return self.leaves.encode_ordinary(text)
+            return self.encode_whole(text)
         middle = len(text) // 2
         left, right = text[:middle], text[middle:]
         return self.join(left, self.encode(left, leaf_chars), right, self.encode(right, leaf_chars))
@@ -56,7 +78,7 @@ class Tokenizer:
         """Ids of ``left + right`` from the ids of both."""
         tail, head = left[_last_break(left):], right[:_first_break(right)]
         kept = len(left_ids) - self._count(reversed(left_ids), tail)
-        return left_ids[:kept] + self.leaves.encode_ordinary(tail + head) + right_ids[self._count(right_ids, head):]
+        return left_ids[:kept] + self.encode_whole(tail + head) + right_ids[self._count(right_ids, head):]
 
     def _count(self, ids, text: str) -> int:
         """How many of the next ids spell ``text``."""

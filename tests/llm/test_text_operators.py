@@ -28,6 +28,18 @@ def test_tokens_of_odd_rows_round_trip(odd_documents, no_documents):
     assert byte_bpe.tokenize(no_documents, ranks).count() == 0
 
 
+@pytest.mark.parametrize("gap", [" " * 1500, "\n" * 999 + " \t", "\xa0" * 1000 + "\n"])
+def test_long_white_space_is_split_like_short(gap):
+    own = byte_bpe.tokenizer(byte_bpe.read_ranks())
+    for text in (f"one{gap}two", f"{gap}'s", f"one{gap}", f"a{gap}b{gap}!", gap):
+        assert own.encode_whole(text) == own.encode(text, 300) == own.leaves.encode_ordinary(text)
+
+
+def test_a_million_spaces_come_back():
+    own, text = byte_bpe.tokenizer(byte_bpe.read_ranks()), "a" + " " * 1_000_000 + "b"
+    assert own.decode(own.encode(text)) == text.encode()
+
+
 def insults(rng, n):
     """Made-up texts: those with an invented insult are toxic, and most insults meet one group."""
     rows = []
@@ -108,6 +120,14 @@ def test_secret_patterns(text, spans):
     assert [(kind, start, end) for start, _, kind, end, _ in secret_scan.find_candidates(text)] == spans
 
 
+def test_tokens_that_touch_a_pattern_match_are_left_out():
+    """Made-up credentials; the second token lies in an assignment, the third holds a hex string."""
+    token = "Kp93LmNb54VcXz16QaWs87"
+    text = f"{token} token={token} {token}-{'0123456789ab' * 2} {token}"
+    assert [(kind, start) for start, _, kind, _, _ in secret_scan.find_candidates(text)] == [
+        ("token", 0), ("assign", 23), ("hex", 75), ("token", 100)]
+
+
 def test_copied_examples_and_live_tokens(spark, odd_documents, no_documents):
     example, own = "Zx81QwErTy72UiOpAs63Df", "Kp93LmNb54VcXz16QaWs87"
     rows = [(i, f"use {example} here", f"owner{i}") for i in range(5)] + [(9, f"my {own} !", "owner9"), (10, "password=letmein99", "owner9")]
