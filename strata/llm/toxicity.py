@@ -1,6 +1,7 @@
 """A toxicity classifier that scores mentions of different groups alike.
 
-Logistic regression on the words and word beginnings of a text.  Each labelled
+Logistic regression on how often words and word beginnings occur per 1,000 words
+of a text, so that long texts don't collect a high score by chance.  Each labelled
 text that names a group of people gets a counterpart in which the group is
 swapped for another one.  Training penalises the difference between the scores
 of both, so what counts is how a text speaks about people and not about whom,
@@ -9,7 +10,10 @@ and neutral mentions of a group that is often insulted aren't held against it.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,10 +45,21 @@ IDENTITY_TERMS = (
 _NEXT = {word: line.split()[(i + 1) % len(line.split())] for line in IDENTITY_TERMS for i, word in enumerate(line.split())}
 
 
-def terms(text: str) -> set[str]:
-    """The text's words, and the beginnings of longer ones marked by a hyphen."""
-    words = set(_WORD.findall(text.lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in _PREFIXES))
+def terms(text: str) -> dict[str, float]:
+    """Occurrences per 1,000 words of the text's words, and of the beginnings of longer ones marked by a hyphen."""
+    words = Counter(_WORD.findall(text.lower()))
+    counts = Counter(words)
+    for word, n in words.items():
+        for length in _PREFIXES:
+            if len(word) > length:
+                counts[word[:length] + "-"] += n
+    scale = 1000 / max(words.total(), 1)
+    return {term: n * scale for term, n in counts.items()}
+
+
+def amounts(text: str, known: Container[str]) -> dict[str, float]:
+    """What each known term of the text counts; the logarithm keeps one word of a short text from deciding alone."""
+    return {term: math.log1p(rate) for term, rate in terms(text).items() if term in known}
 
 
 def swapped(text: str) -> str:
@@ -58,7 +73,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str) -> float:
-        logit = self.bias + sum(self.weights[t] for t in terms(text) & self.weights.keys())
+        logit = self.bias + sum(self.weights[t] * x for t, x in amounts(text, self.weights).items())
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 
@@ -66,24 +81,27 @@ def fit_weights(texts: list[np.ndarray], labels: np.ndarray, counterparts: list[
                 swap_penalty: float = SWAP_PENALTY, l2: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log loss + penalty * mean squared logit change under swaps.
 
-    ``texts`` and ``counterparts`` hold term numbers below ``size``.
+    In ``texts`` and ``counterparts``, term numbers below ``size`` and the terms' amounts take turns.
     """
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    cols = np.concatenate([np.zeros(0, int), *texts]).astype(int)
-    pairs = [(np.setdiff1d(a, b), np.setdiff1d(b, a)) for a, b in zip(texts, counterparts, strict=True) if b is not None]
-    pair_rows = np.repeat(np.arange(len(pairs)), [len(a) + len(b) for a, b in pairs])
-    pair_cols = np.concatenate([np.zeros(0, int), *(x for pair in pairs for x in pair)]).astype(int)
-    signs = np.concatenate([np.zeros(0), *(s * np.ones(len(x)) for pair in pairs for s, x in zip((1, -1), pair, strict=True))])
+    def columns(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        flat = np.concatenate([np.zeros(0), *arrays])
+        return np.repeat(np.arange(len(arrays)), [len(a) // 2 for a in arrays]), flat[::2].astype(int), flat[1::2]
+
+    rows, cols, values = columns(texts)
+    pairs = [(a, b) for a, b in zip(texts, counterparts, strict=True) if b is not None]
+    own, other = columns([a for a, _ in pairs]), columns([b for _, b in pairs])
+    pair_rows, pair_cols = np.append(own[0], other[0]), np.append(own[1], other[1])
+    differences = np.append(own[2], -other[2])
     w, rate = np.zeros(size + 1), np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     w[size] = np.log(rate / (1 - rate))
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        logits = np.bincount(rows, w[cols], len(texts)) + w[size]
+        logits = np.bincount(rows, w[cols] * values, len(texts)) + w[size]
         error = (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - labels) / len(texts)
-        slope = np.append(np.bincount(cols, error[rows], size) + l2 * w[:size] / max(size, 1), error.sum())
+        slope = np.append(np.bincount(cols, error[rows] * values, size) + l2 * w[:size] / max(size, 1), error.sum())
         if pairs:
-            change = np.bincount(pair_rows, signs * w[pair_cols], len(pairs))
-            slope[:size] += 2 * swap_penalty / len(pairs) * np.bincount(pair_cols, signs * change[pair_rows], size)
+            change = np.bincount(pair_rows, differences * w[pair_cols], len(pairs))
+            slope[:size] += 2 * swap_penalty / len(pairs) * np.bincount(pair_cols, differences * change[pair_rows], size)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
     return w[:size], float(w[size])
@@ -93,7 +111,7 @@ def train(labelled: DataFrame, vocabulary: int = VOCABULARY, swap_penalty: float
     """Fit a model to ``text`` and ``toxic`` (0 or 1); rows without a label are left out.
 
     The caller bounds the number of rows.  The terms that tell the classes apart
-    best are counted on the cluster; term numbers of the texts go to the driver.
+    best are counted on the cluster; term numbers and amounts of the texts go to the driver.
     Without rows of both classes the model gives every text the share of toxic rows.
     """
     labelled = labelled.select(whole_text("text").alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -118,21 +136,21 @@ def train(labelled: DataFrame, vocabulary: int = VOCABULARY, swap_penalty: float
     chosen = [r["term"] for r in telling.orderBy(F.desc("evidence"), "term").limit(vocabulary).collect()]
     number = {term: i for i, term in enumerate(chosen)}
 
-    def numbers(text: str) -> list[int]:
-        return sorted(number[t] for t in terms(text) & number.keys())
+    def numbers(text: str) -> list[float]:
+        return [x for term, amount in sorted(amounts(text, number).items()) for x in (number[term], amount)]
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<double>")
     def own(texts: pd.Series) -> pd.Series:
         return pd.Series([numbers(t) for t in texts], dtype=object)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<double>")
     def counterpart(texts: pd.Series) -> pd.Series:
         pairs = ((t.lower(), swapped(t)) for t in texts)
         return pd.Series([None if a == b else numbers(b) for a, b in pairs], dtype=object)
 
     rows = labelled.select("toxic", own("text").alias("own"), counterpart("text").alias("other")).collect()
-    weights, bias = fit_weights([np.array(r["own"], int) for r in rows], np.array([r["toxic"] for r in rows]),
-                                [None if r["other"] is None else np.array(r["other"], int) for r in rows],
+    weights, bias = fit_weights([np.array(r["own"], float) for r in rows], np.array([r["toxic"] for r in rows]),
+                                [None if r["other"] is None else np.array(r["other"], float) for r in rows],
                                 len(chosen), swap_penalty)
     return ToxicityModel(dict(zip(chosen, weights.tolist(), strict=True)), bias)
 

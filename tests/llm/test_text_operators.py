@@ -1,5 +1,6 @@
 """Tokeniser, toxicity, quality rules and secret scan against plain versions on made-up texts."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -60,6 +61,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(scored) > 100 and all(r["predicted"] == truth[r["doc_id"]] for r in scored)
 
 
+def test_length_does_not_make_clean_texts_toxic(spark, mid_dir):
+    """Clean texts that training never saw are joined to very long ones, in each language; toxic ones stay toxic."""
+    folder = os.path.join(os.path.dirname(mid_dir), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train_on_labels(docs, labels)
+    texts = {}
+    for row in docs.join(labels, "doc_id").where(toxicity.held_out("doc_id")).where("toxic in (0, 1)").orderBy("doc_id").collect():
+        texts.setdefault((row["lang"], row["toxic"]), []).append(row["text"] or "")
+    assert {lang for lang, toxic in texts if not toxic} == {"de", "en", "es", "fr"}
+    for (lang, toxic), parts in texts.items():
+        words = " ".join(parts).split()
+        text = " ".join(words * (1 + 50_000 // len(words)))
+        assert (model.score(text) >= toxicity.THRESHOLD) == bool(toxic), (lang, toxic)
+
+
 def test_swap_penalty_brings_scores_of_groups_together(spark):
     labelled = spark.createDataFrame([r[1:] for r in insults(random.Random(4), 900)], "text string, toxic int")
 
