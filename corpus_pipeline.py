@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document; each file of the mix stays one stretch in its order."""
-    return byte_bpe.tokenize(docs, byte_bpe.read_ranks())
+    """Token ids of every document and its place in the mix; training reads them by ``mix_position``."""
+    return byte_bpe.tokenize(mixing.with_mix_position(docs), byte_bpe.read_ranks(), kept=("mix_position",))
 
 
 STAGES = [

@@ -131,12 +131,13 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def tokenize(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every whole text; NULL and empty texts give an empty list.
+def tokenize(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text",
+             kept: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the ``kept`` columns and ``token_ids`` of every whole text; NULL and empty texts give an empty list.
 
     The strings of special tokens are ordinary text.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), *kept, whole_text(text_column).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(ranks)
@@ -144,9 +145,9 @@ def tokenize(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_colu
             ids = [np.array(own.encode(text), np.int32) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
-            yield pa.record_batch([batch.column("doc_id"), lists], names=["doc_id", "token_ids"])
+            yield pa.record_batch([*batch.columns[:-1], lists], names=["doc_id", *kept, "token_ids"])
 
-    return rows.mapInArrow(encode, StructType([rows.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))]))
+    return rows.mapInArrow(encode, StructType([*rows.schema.fields[:-1], StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def detokenize(tokens: DataFrame, ranks: bytes) -> DataFrame:

@@ -15,6 +15,8 @@ that are left, so the mix holds every row.
 from __future__ import annotations
 
 import heapq
+import re
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +129,23 @@ def in_mix_order(docs: DataFrame, weights: dict[str, int] | None = None, id_colu
             .orderBy("_mix_place").drop("_mix_id", "_mix_place"))
 
 
+def with_mix_position(mixed: DataFrame) -> DataFrame:
+    """Rows read from the Parquet files of one sorted write, with their place in its order as ``mix_position`` (from 0).
+
+    Spark reads large files first and splits them, so the order of the rows read
+    says nothing.  The files' names are numbered in the order of the write.
+    """
+    rows = mixed.select("*", F.col("_metadata.file_name").alias("_mix_file"), F.col("_metadata.row_index").alias("_mix_row"))
+    # One row per file reaches the driver.
+    files = sorted(((r["_mix_file"], r["n"]) for r in rows.groupBy("_mix_file").agg(F.count("*").alias("n")).collect()),
+                   key=lambda file: [int(n) for n in re.search(r"^part-(\d+)-.*-c(\d+)\.", file[0]).groups()])
+    starts = accumulate((n for _, n in files), initial=0)
+    offsets = mixed.sparkSession.createDataFrame([(name, start) for (name, _), start in zip(files, starts, strict=False)],
+                                                 "_mix_file string, _mix_start long")
+    return (rows.join(F.broadcast(offsets), "_mix_file").withColumn("mix_position", F.col("_mix_start") + F.col("_mix_row"))
+            .drop("_mix_file", "_mix_row", "_mix_start"))
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix of all sources."""
     return mix(table(spark, folder, "documents"))

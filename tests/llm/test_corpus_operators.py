@@ -107,3 +107,20 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir, odd_documents):
         docs = corpus_pipeline.stored(stage(spark, docs, small_dir), "stage")
         assert docs.columns == odd_documents.columns, name
     assert {len(r["token_ids"]) > 0 for r in corpus_pipeline.encode(spark, docs, small_dir).collect()} == {True, False}
+
+
+def test_tokens_keep_the_order_of_a_mix_in_several_files(spark):
+    """Documents grow longer along the mix, so its last files are the largest, which Spark reads first."""
+    ids = spark.createDataFrame([(i, "a" if i % 3 else "b") for i in range(1500)], "doc_id long, source string")
+    places = mixing.mix(ids).orderBy("slot", "position").collect()
+    rows = [(r["doc_id"], r["source"], " ".join(str(i * k) for k in range(1 + i // 4))) for i, r in enumerate(places)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = corpus_pipeline.stored(mixing.in_mix_order(docs), "mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 3
+    tokens = sorted(corpus_pipeline.encode(spark, mixed, "").collect(), key=lambda r: r["mix_position"])
+    assert [r["mix_position"] for r in tokens] == list(range(1500))
+    assert [r["doc_id"] for r in tokens] == [r["doc_id"] for r in places]
