@@ -4,7 +4,8 @@ The writer makes one gzip member per record.  A page whose payload another page
 already has becomes a revisit record that refers to it.  The reader checks every
 record: member, version line, headers, length and digest.  Where a check fails,
 it searches for the next place at which a whole record can be read, goes on from
-there, and logs the bytes in between as a gap.
+there, and logs the bytes in between as a gap.  Of a damaged member with several
+records, it keeps those that pass the checks.
 
 Files are opened by their URI, so archives can lie in any store that Arrow reaches.
 """
@@ -17,6 +18,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 import pyarrow as pa
@@ -88,19 +90,63 @@ def _parse(read) -> tuple[dict[str, str], bytes, int]:
     return headers, block, end + 8 + length
 
 
-def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int]:
-    """Content and length of the gzip member at an offset."""
+def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int, str | None]:
+    """Content and length of the gzip member at an offset, and what is wrong with it; if so, all that can be decompressed."""
     stream, content, used = zlib.decompressobj(31), [], 0
     while not stream.eof:
         data = file.read_at(_READ, at + used)
         if not data:
-            raise DamagedRecord("member is cut off")
+            return b"".join(content), used, "member is cut off"
+        before = stream.copy()
         try:
             content.append(stream.decompress(data))
-        except zlib.error as problem:
-            raise DamagedRecord("member is damaged") from problem
+        except zlib.error:
+            # A failed call returns nothing, so the bytes up to the failure go in one by one.
+            with suppress(zlib.error):
+                for i in range(len(data)):
+                    content.append(before.decompress(data[i:i + 1]))
+            return b"".join(content), used, "member is damaged"
         used += len(data) - len(stream.unused_data)
-    return b"".join(content), used
+    return b"".join(content), used, None
+
+
+def _packed_length(file: pa.NativeFile, at: int, size: int) -> int:
+    """How many bytes of the member at an offset hold the first ``size`` bytes of its content."""
+    stream, used = zlib.decompressobj(31), 0
+    while True:
+        data, before = file.read_at(_READ, at + used), stream.copy()
+        with suppress(zlib.error):
+            n = len(stream.decompress(data, size))
+            if data and n < size:
+                size, used = size - n, used + len(data)
+                continue
+        for i in range(len(data)):
+            size -= len(before.decompress(data[i:i + 1]))
+            if size <= 0:
+                return used + i + 1
+        return used + len(data)
+
+
+def _records_inside(content: bytes) -> Iterator[tuple]:
+    """(start, end, headers, block, None) per record of a member's content and (start, end, None, None, reason) per gap."""
+    at, gap, reason = 0, None, ""
+    while at < len(content):
+        try:
+            headers, block, length = _parse(lambda skip, n, at=at: content[at + skip:at + skip + n])
+        except DamagedRecord as problem:
+            if gap is None:
+                gap, reason = at, str(problem)
+            at = content.find(_VERSION, at + 1)
+            if at < 0:
+                break
+            continue
+        if gap is not None:
+            yield gap, at, None, None, reason
+            gap = None
+        yield at, at + length, headers, block, None
+        at += length
+    if gap is not None:
+        yield gap, len(content), None, None, reason
 
 
 def _next_start(file: pa.NativeFile, at: int, size: int) -> int:
@@ -114,17 +160,25 @@ def _next_start(file: pa.NativeFile, at: int, size: int) -> int:
 
 
 def read_records(file: pa.NativeFile) -> Iterator[tuple]:
-    """(offset, length, headers, block, None) per record and (offset, length, None, None, reason) per gap."""
+    """(offset, length, headers, block, None) per record and (offset, length, None, None, reason) per gap.
+
+    Records and gaps inside a gzip member have the member's offset and length.  If the member
+    itself is damaged, its length reaches to the end of the last record that was read from it.
+    """
     at, size, gap, reason = 0, file.size(), None, ""
     while at < size:
         try:
             if file.read_at(3, at) == _MEMBER:
-                content, length = _member(file, at)
-                records, done = [], 0
-                while done < len(content):
-                    headers, block, n = _parse(lambda skip, n, done=done, content=content: content[done + skip:done + skip + n])
-                    records.append((at, length, headers, block, None))
-                    done += n
+                content, length, damage = _member(file, at)
+                inside = list(_records_inside(content))
+                whole = [end for _, end, headers, _, _ in inside if headers]
+                if not whole and (damage or inside):
+                    raise DamagedRecord(damage or inside[0][4])
+                if damage:
+                    # What follows the last whole record is searched like any other bytes.
+                    inside = [x for x in inside if x[1] <= whole[-1]]
+                    length = _packed_length(file, at, whole[-1])
+                records = [(at, length, *found) for _, _, *found in inside]
             else:
                 headers, block, length = _parse(lambda skip, n, at=at: file.read_at(n, at + skip))
                 records = [(at, length, headers, block, None)]

@@ -1,5 +1,6 @@
 """Mixing, conversations, URL rules, archives and the pipeline on made-up rows."""
 
+import gzip
 import random
 from collections import Counter
 
@@ -88,7 +89,6 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
 @pytest.mark.parametrize("packed", [True, False])
 def test_reader_recovers_after_damage(packed):
     """The archives are damaged on purpose: a flipped byte, garbage between records, and a cut end."""
-    import gzip
     records = [warc.record_bytes(i, "http://a/", f"page {i} WARC/1.1 inside ".encode() * 9) for i in range(5)]
     parts = [gzip.compress(r) for r in records] if packed else records
     middle = len(parts[1]) - 12
@@ -101,6 +101,27 @@ def test_reader_recovers_after_damage(packed):
     assert gaps == [(len(parts[0]), len(parts[1])), (start, 20), (len(data) - len(parts[4]) + 20, len(parts[4]) - 20)]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("damage", ["cut", "flipped", "record"])
+def test_reader_keeps_whole_records_of_a_damaged_member(level, damage):
+    """Made-up archives: one member holds 40 records and is damaged on purpose; an intact member follows."""
+    rng = random.Random(7)
+    records = [warc.record_bytes(i, "http://a/", rng.randbytes(3000).hex().encode()) for i in range(40)]
+    if damage == "record":
+        records[20] = records[20][:-100] + b"?" + records[20][-99:]
+    data = gzip.compress(b"".join(records), level, mtime=0)
+    if damage == "cut":
+        data = data[:len(data) // 2]
+    if damage == "flipped":
+        data = data[:len(data) // 2] + bytes([data[len(data) // 2] ^ 255]) + data[len(data) // 2 + 1:]
+    found = list(warc.read_records(pa.BufferReader(data + gzip.compress(warc.record_bytes(99, None, b"next")))))
+    ids = [int(h["warc-record-id"].strip("<>").rpartition(":")[2]) for _, _, h, _, _ in found if h]
+    assert ids == sorted(set(ids)) and set(range(19)) <= set(ids) and ids[-1] == 99
+    assert any(h is None for _, _, h, _, _ in found)
+    if damage == "record":
+        assert ids == [*range(20), *range(21, 40), 99]
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir, odd_documents):
     docs = odd_documents
     for name, stage in corpus_pipeline.STAGES[:-1]:
