@@ -12,6 +12,7 @@ Files are opened by their URI, so archives can lie in any store that Arrow reach
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -66,6 +67,16 @@ def _headers(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _digest_fits(labelled: str, block: bytes) -> bool:
+    """Whether a SHA-1 or SHA-256 digest, in hex or base32, is that of the block; other kinds aren't checked."""
+    kind, _, digest = labelled.lower().partition(":")
+    kind = kind.strip().replace("-", "")
+    if kind not in ("sha1", "sha256"):
+        return True
+    own = hashlib.new(kind, block).digest()
+    return digest.strip().rstrip("=") in (own.hex(), base64.b32encode(own).decode().lower().rstrip("="))
+
+
 def _parse(read) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and length of the record that starts at ``read(0, ...)``; raises if a check fails."""
     head = read(0, _READ)
@@ -84,8 +95,7 @@ def _parse(read) -> tuple[dict[str, str], bytes, int]:
     if len(body) < length + 4 or body[length:] != b"\r\n\r\n":
         raise DamagedRecord("length doesn't fit")
     block = body[:length]
-    kind, _, digest = headers.get("warc-block-digest", "").partition(":")
-    if kind == "sha256" and digest != hashlib.sha256(block).hexdigest():
+    if not _digest_fits(headers.get("warc-block-digest", ""), block):
         raise DamagedRecord("digest doesn't fit")
     return headers, block, end + 8 + length
 

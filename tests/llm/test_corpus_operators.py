@@ -1,6 +1,8 @@
 """Mixing, conversations, URL rules, archives and the pipeline on made-up rows."""
 
+import base64
 import gzip
+import hashlib
 import random
 from collections import Counter
 
@@ -122,6 +124,16 @@ def test_reader_keeps_whole_records_of_a_damaged_member(level, damage):
         assert ids == [*range(20), *range(21, 40), 99]
 
 
+@pytest.mark.parametrize("kind", ["sha1", "sha256"])
+@pytest.mark.parametrize("spell", [bytes.hex, lambda digest: digest.hex().upper(), lambda digest: base64.b32encode(digest).decode()])
+def test_reader_checks_digests_in_either_spelling(kind, spell):
+    """A made-up record, once as it is and once with a payload byte changed on purpose."""
+    block = b"some payload"
+    head = f"WARC/1.0\r\nWARC-Block-Digest: {kind}:{spell(hashlib.new(kind, block).digest())}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+    found = [list(warc.read_records(pa.BufferReader(head + b + b"\r\n\r\n"))) for b in (block, b"some pAyload")]
+    assert [[gap for *_, gap in rows] for rows in found] == [[None], ["digest doesn't fit"]]
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir, odd_documents):
     docs = odd_documents
     for name, stage in corpus_pipeline.STAGES[:-1]:
