@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -34,6 +35,7 @@ MIN_SHARED_BYTES = 100
 FILE_BYTES = 256 << 20
 CRAWLED_AT = "2025-01-01T00:00:00Z"
 _READ = 1 << 16
+# Bound for headers among bytes that may be damaged; in an intact gzip member they can have any length.
 _MAX_HEADER = 1 << 20
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,13 +79,13 @@ def _digest_fits(labelled: str, block: bytes) -> bool:
     return digest.strip().rstrip("=") in (own.hex(), base64.b32encode(own).decode().lower().rstrip("="))
 
 
-def _parse(read) -> tuple[dict[str, str], bytes, int]:
+def _parse(read, max_header: float = _MAX_HEADER) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and length of the record that starts at ``read(0, ...)``; raises if a check fails."""
     head = read(0, _READ)
     if not re.match(rb"WARC/1\.\d\r\n", head):
         raise DamagedRecord("no version line")
     while (end := head.find(b"\r\n\r\n")) < 0:
-        more = read(len(head), _READ) if len(head) < _MAX_HEADER else b""
+        more = read(len(head), len(head)) if len(head) < max_header else b""
         if not more:
             raise DamagedRecord("headers don't end")
         head += more
@@ -137,12 +139,12 @@ def _packed_length(file: pa.NativeFile, at: int, size: int) -> int:
         return used + len(data)
 
 
-def _records_inside(content: bytes) -> Iterator[tuple]:
+def _records_inside(content: bytes, max_header: float) -> Iterator[tuple]:
     """(start, end, headers, block, None) per record of a member's content and (start, end, None, None, reason) per gap."""
     at, gap, reason = 0, None, ""
     while at < len(content):
         try:
-            headers, block, length = _parse(lambda skip, n, at=at: content[at + skip:at + skip + n])
+            headers, block, length = _parse(lambda skip, n, at=at: content[at + skip:at + skip + n], max_header)
         except DamagedRecord as problem:
             if gap is None:
                 gap, reason = at, str(problem)
@@ -180,7 +182,7 @@ def read_records(file: pa.NativeFile) -> Iterator[tuple]:
         try:
             if file.read_at(3, at) == _MEMBER:
                 content, length, damage = _member(file, at)
-                inside = list(_records_inside(content))
+                inside = list(_records_inside(content, _MAX_HEADER if damage else math.inf))
                 whole = [end for _, end, headers, _, _ in inside if headers]
                 if not whole and (damage or inside):
                     raise DamagedRecord(damage or inside[0][4])

@@ -134,6 +134,12 @@ def test_reader_checks_digests_in_either_spelling(kind, spell):
     assert [[gap for *_, gap in rows] for rows in found] == [[None], ["digest doesn't fit"]]
 
 
+def test_reader_takes_headers_of_any_length_from_intact_members():
+    url = "http://a/" + "x" * 3_000_000
+    (_, _, headers, _, gap), = warc.read_records(pa.BufferReader(gzip.compress(warc.record_bytes(1, url, b"page"))))
+    assert gap is None and headers["warc-target-uri"] == url
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir, odd_documents):
     docs = odd_documents
     for name, stage in corpus_pipeline.STAGES[:-1]:
