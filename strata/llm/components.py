@@ -1,13 +1,45 @@
-"""Connected components of a link table, by alternating star contractions."""
+"""Links between similar rows: comparing groups in blocks, and connected components of what was found."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import stored
 
 
+def block_pairs(row_hash: Column, blocks: Column) -> Column:
+    """The pairs of blocks, as structs ``low`` and ``high``, that hold a row's own block.
+
+    A group cut into ``blocks`` blocks and grouped by these pairs brings any two of its rows together.
+    """
+    own = F.pmod(row_hash, blocks)
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
+                       lambda other: F.struct(F.least(other, own).alias("low"), F.greatest(other, own).alias("high")))
+
+
+def connecting_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Enough links to connect every two of ``count`` positions that near ones connect, one per position at most.
+
+    ``near(at, rest)`` says which positions of ``rest`` are near ``at``.
+    """
+    rest, links = np.arange(count), []
+    while len(rest) > 1:
+        front, rest = [int(rest[0])], rest[1:]
+        while front and len(rest):
+            at = front.pop()
+            close = near(at, rest)
+            if close.any():
+                found = rest[close].tolist()
+                links += [(at, f) for f in found]
+                front += found
+                rest = rest[~close]
+    return links
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the node's smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
