@@ -224,7 +224,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     blocks = members.groupBy("root").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_ROWS)).alias("blocks"))
     wanted = stored(members.join(blocks, "root").select(F.col("root").alias("cluster"), "blocks", "node", F.col("sample.doc_id").alias("_id"),
                                                         F.col("sample.text_hash").alias("_hash")), "similar-candidates")
-    texts = rows.join(wanted, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    # Candidates grow with the corpus, so their number gives no ground to broadcast them.
+    texts = rows.hint("merge").join(wanted, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     links = component_roots(confirmed_links(texts, shingle_words, min_percent))
 
     linked = links.unionByName(links.select(F.col("root").alias("node"), "root").distinct()).join(sets.select("node", "set_id", "least"), "node")
