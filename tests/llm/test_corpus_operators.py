@@ -65,16 +65,47 @@ def test_longest_rule_decides(spark, url, host, path, rule, verdict):
 
 
 def test_learned_combinations_block_similar_urls(spark):
-    """Of 20 URLs about pills under /shop, 19 are blocked by a given rule; the last one is learned."""
+    """Given rules block 19 of 20 URLs about pills and allow those about books; the last one about pills is learned."""
     urls = [f"http://bad.org/shop/pills/{i}" for i in range(19)] + ["http://other.org/shop/pills/1"]
     urls += [f"http://other.org/shop/books/{i}" for i in range(20)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = {r["page_id"]: r for r in url_rules.judge_urls(pages, [("block", "bad.org", "/")], min_support=0.1).collect()}
+    got = {r["page_id"]: r for r in url_rules.judge_urls(
+        pages, [("block", "bad.org", "/"), ("allow", "other.org", "/shop/books/")], min_support=0.1, min_urls=10).collect()}
     assert got[19]["verdict"] == "block" and got[19]["learned"] == ["path:pills"] and got[19]["rule"] is None
     assert {got[i]["verdict"] for i in range(20, 40)} == {"allow"}
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_with_many_common_words_are_judged(spark):
+    """Words that nearly all URLs share have 2^200 combinations; 60 URLs each lack one of them."""
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    urls = [f"http://bad.org/{'/'.join(w for j, w in enumerate(words) if j != i)}" for i in range(60)]
+    urls += [f"http://good.org/{'/'.join(words[:100])}/{i}" for i in range(40)] + [f"http://new.org/{'/'.join(words)}"]
+    pages = spark.createDataFrame([(i, u, "x", 1) for i, u in enumerate(urls * 2)], "page_id long, url string, tokens string, row int")
+    got = url_rules.judge_urls(pages, [("block", "bad.org", "/"), ("allow", "good.org", "/")]).collect()
+    assert len(got) == 202
+    assert {r["verdict"] for r in got if r["host"] == "new.org"} == {"block"}
+
+
+def test_given_rules_match_brute_force(spark):
+    rng = random.Random(8)
+    hosts = ["com", "example.com", "www.example.com", "a.www.example.com", "badexample.com", "net", "x.net", "org", ""]
+    urls = [f"{rng.choice(['http://', 'HTTPS://', '//', ''])}{rng.choice([str.lower, str.upper])(rng.choice(hosts))}"
+            f"{rng.choice(['', '/', '/en/', '/en', '/es/a', '/fr/?q=/en/', '?/en/', '#/es/', '/EN/'])}" for _ in range(400)]
+    expected = {}
+    for i, url in enumerate(urls):
+        rest = url.partition("://")[2]
+        end = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fitting = [(len(h + start), h + start, verdict) for verdict, h, start in url_rules.RULES
+                   if (host == h or host.endswith("." + h)) and path.startswith(start)]
+        expected[i] = (host, path, *(max(fitting)[1:] if fitting else (None, None)))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_rules.judge_urls(pages).collect():
+        host, path, rule, verdict = expected[r["page_id"]]
+        assert (r["host"], r["path"], r["rule"]) == (host, path, rule) and verdict in (None, r["verdict"])
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     long = "<p>é</p>" * 40
     rows = [(1, "http://a/ b\r\n", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]
