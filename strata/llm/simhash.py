@@ -12,9 +12,11 @@ leaves a part out).  The search uses this in five steps:
 3. For every fingerprint, dynamic programming picks the thresholds that promise
    the fewest probes and candidates: parts with a common value are left out,
    selective parts are searched more widely.
-4. Fingerprints that probe the same part value meet in a bucket, where the full
-   distance is verified.  A bucket returns links that connect its members, not
-   all pairs; large buckets are cut into blocks and all pairs of blocks compared.
+4. Every fingerprint is filed under its own value of each part, and looks for others
+   where its thresholds say so.  A bucket holds those filed under a value and those
+   that look there, and verifies the full distance between the two.  Values that nobody
+   looks for cost nothing.  A bucket returns links that connect what it holds, not all
+   pairs; large buckets are cut into blocks.
 5. Connected components of the links give the groups.
 """
 
@@ -188,8 +190,8 @@ class ProbePlan:
             costs[:, i, 1:] = probes + _CANDIDATE_COST * self.n * exact.cumsum(axis=1)
         return costs
 
-    def probes(self, bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Part number, part values and the rows they come from: where rows are kept, and where they look."""
+    def probes(self, bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool, np.ndarray]]:
+        """Part number, part values, the rows they come from, whether these look there, and which are filed there."""
         units = _unit_values(bits, self.order)
         thresholds, _ = allocate(self._costs(self.shares[np.arange(_UNITS), units], self.parts),
                                  self.distance - len(self.parts) + 1)
@@ -199,7 +201,7 @@ class ProbePlan:
                 rows = np.flatnonzero(thresholds[:, i] == t)
                 if len(rows):
                     masks = _masks(len(part) * _UNIT_BITS, max(t, 0))
-                    yield i, (values[rows, None] ^ masks).ravel(), np.repeat(rows, len(masks))
+                    yield i, (values[rows, None] ^ masks).ravel(), np.repeat(rows, len(masks)), t >= 0, np.tile(masks == 0, len(rows))
 
 
 def probe_plan(prints: DataFrame, distance: int) -> ProbePlan:
@@ -220,59 +222,83 @@ def probe_plan(prints: DataFrame, distance: int) -> ProbePlan:
 
 # -- links ---------------------------------------------------------------------------
 
-def connecting_links(bits: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Positions linked within ``distance`` bits: enough to connect what is connected, one link per position at most."""
-    bits = bits.view(np.uint64)  # of a signed number, numpy counts the bits of the absolute value
-    rest, links = np.arange(len(bits)), []
-    while len(rest) > 1:
-        front, rest = [rest[0]], rest[1:]
-        while front and len(rest):
-            at = front.pop()
-            near = np.bitwise_count(bits[rest] ^ bits[at]) <= distance
+def connecting_links(lookers: np.ndarray, filed: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """Fingerprints linked within ``distance`` bits, one of ``lookers`` and one of ``filed`` each: enough to connect what is connected."""
+    # Of a signed number, numpy counts the bits of the absolute value.
+    sides, links = [lookers.view(np.uint64), filed.view(np.uint64)], []
+    while len(sides[0]) and len(sides[1]):
+        front, sides[0] = [(0, sides[0][0])], sides[0][1:]
+        while front:
+            side, at = front.pop()
+            other = sides[1 - side]
+            near = np.bitwise_count(other ^ at) <= distance
             if near.any():
-                found = rest[near].tolist()
-                links += [(at, f) for f in found]
-                front += found
-                rest = rest[~near]
+                found = other[near]
+                links += [(int(at), int(f)) for f in found]
+                front += [(1 - side, f) for f in found]
+                sides[1 - side] = other[~near]
     return links
 
 
-def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits.
+def _cells(blocks: Column) -> Column:
+    """Where a probe of a large bucket goes: lookers and filed ones are cut into blocks, and every two blocks meet in a cell."""
+    def own(count: Column) -> Column:
+        return F.pmod(F.xxhash64("bits"), count)
 
-    ``prints`` has one row per distinct fingerprint (``bits``).
-    """
+    def upto(count: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), count - 1)
+
+    looks = F.transform(upto(blocks["filed"]), lambda j: F.struct(own(blocks["lookers"]).alias("i"), j.alias("j"), F.lit(True).alias("looks"), F.lit(False).alias("filed")))
+    files = F.transform(upto(blocks["lookers"]), lambda i: F.struct(i.alias("i"), own(blocks["filed"]).alias("j"), F.lit(False).alias("looks"), F.lit(True).alias("filed")))
+    none = F.filter(files, lambda _: F.lit(False))
+    cells = F.concat(F.when(F.col("looks"), looks).otherwise(none), F.when(F.col("filed"), files).otherwise(none))
+    return F.when((blocks["lookers"] > 0) & (blocks["filed"] > 0), cells)
+
+
+def candidate_buckets(prints: DataFrame, distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The fingerprints to compare: each row's ``lookers`` with its ``filed`` ones."""
     plan = probe_plan(prints, distance)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column(0).to_numpy(zero_copy_only=False)
-            for part, values, rows in plan.probes(bits):
-                yield pa.record_batch({"part": np.full(len(rows), part, np.int32), "value": values.view(np.int64), "bits": bits[rows]})
-
-    probes = stored(prints.select("bits").mapInArrow(probe, "part int, value long, bits long"), "probes")
-    sizes = probes.groupBy("part", "value").count()
-    large = (sizes.where(F.col("count") > block_rows)
-             .select("part", "value", F.ceil(F.col("count") / block_rows).alias("blocks")))
-    # A member of a large bucket goes to every pair of blocks that holds its own block.
-    own = F.pmod(F.xxhash64("bits"), F.col("blocks"))
-    pair = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))) \
-        .otherwise(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                               lambda other: F.struct(F.least(other, own).alias("low"), F.greatest(other, own).alias("high"))))
-    buckets = (probes.join(large, ["part", "value"], "left").withColumn("pair", F.explode(pair))
-               .groupBy("part", "value", "pair").agg(F.collect_list("bits").alias("members"))
-               .where(F.size("members") > 1).select("members"))
+            for part, values, rows, looks, filed in plan.probes(bits):
+                yield pa.record_batch({"part": np.full(len(rows), part, np.int32), "value": values.view(np.int64), "bits": bits[rows],
+                                       "looks": np.full(len(rows), looks), "filed": filed})
+
+    probes = stored(prints.select("bits").mapInArrow(probe, "part int, value long, bits long, looks boolean, filed boolean"), "probes")
+    large = (probes.groupBy("part", "value").agg(F.count("*").alias("n"), F.count_if("looks").alias("lookers"), F.count_if("filed").alias("filed"))
+             .where(F.col("n") > block_rows)
+             .select("part", "value", F.struct(*(F.ceil(F.col(c) / block_rows).alias(c) for c in ("lookers", "filed"))).alias("blocks")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"), "looks", "filed"))
+    return (probes.join(large, ["part", "value"], "left")
+            .select("part", "value", "bits", F.explode(F.when(F.col("blocks").isNull(), whole).otherwise(_cells(F.col("blocks")))).alias("cell"))
+            .groupBy("part", "value", "cell.i", "cell.j")
+            .agg(F.collect_list(F.when(F.col("cell.looks"), F.col("bits"))).alias("lookers"),
+                 F.collect_list(F.when(F.col("cell.filed"), F.col("bits"))).alias("filed"))
+            .where((F.size("lookers") > 0) & (F.size("filed") > 0))
+            .where((F.size("lookers") + F.size("filed") > 2) | (F.col("lookers")[0] != F.col("filed")[0]))
+            .select("lookers", "filed"))
 
+
+def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits.
+
+    ``prints`` has one row per distinct fingerprint (``bits``).
+    """
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(0)
-            ends, bits = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-            links = [(start + a, start + b) for start, end in zip(ends[:-1], ends[1:], strict=True)
-                     for a, b in connecting_links(bits[start:end], distance)]
-            at = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.record_batch({"a": bits[at[:, 0]], "b": bits[at[:, 1]]})
-
-    return buckets.mapInArrow(verify, "a long, b long").where("a <> b")
+            sides = []
+            for column in ("lookers", "filed"):
+                lists = batch.column(column)
+                bits = lists.values.to_numpy(zero_copy_only=False)
+                ends = lists.offsets.to_numpy()
+                sides.append([bits[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)])
+            links = [link for lookers, filed in zip(*sides, strict=True) for link in connecting_links(lookers, filed, distance)]
+            at = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.record_batch({"a": at[:, 0], "b": at[:, 1]})
+
+    return candidate_buckets(prints, distance, block_rows).mapInArrow(verify, "a long, b long").where("a <> b")
 
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, distance: int) -> DataFrame:

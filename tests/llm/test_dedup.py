@@ -82,6 +82,24 @@ def test_links_connect_all_fingerprints_within_the_distance(spark):
     assert {b: roots.get(b, b) for b in bits} == want
 
 
+@pytest.mark.parametrize("block_rows", [64, 4096])
+def test_a_common_part_value_is_not_compared(spark, block_rows):
+    """A third of 21,000 fingerprints share 16 bits, which tells nothing about them; pairs near each other are hidden among them."""
+    rng = np.random.default_rng(6)
+    bits = rng.integers(-2**63, 2**63, 21_000)
+    bits[:7000] = (bits[:7000] & ~0xFFFF) | 0x1234
+    bits[1000:1100] = bits[:100] ^ (1 << 20) ^ (1 << 40)
+    prints = spark.createDataFrame([(int(b),) for b in set(bits.tolist())], "bits long")
+    buckets = simhash.candidate_buckets(prints, block_rows=block_rows)
+    compared = buckets.selectExpr("sum(size(lookers) * size(filed))").first()[0]
+    assert compared < 7000 * 7000 / 10
+    all_bits = np.unique(bits).view(np.uint64)
+    near = [(int(a), int(b)) for i, a in enumerate(all_bits) for b in all_bits[i + 1:][np.bitwise_count(all_bits[i + 1:] ^ a) <= 3]]
+    links = [(r["a"] % 2**64, r["b"] % 2**64) for r in simhash.fingerprint_links(prints, block_rows=block_rows).collect()]
+    nodes = [int(b) for b in all_bits]
+    assert len(near) >= 100 and smallest_reachable(nodes, links) == smallest_reachable(nodes, near)
+
+
 def test_thresholds_are_the_cheapest_with_the_given_sum():
     costs = np.random.default_rng(1).random((20, 3, 5))
     thresholds, best = simhash.allocate(costs, 1)
