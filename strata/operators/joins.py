@@ -61,14 +61,16 @@ def hot_keys(df: DataFrame, key: Column, fraction: float = DEFAULT_HOT_FRACTION)
 def lookup_join(left: DataFrame, right: DataFrame, left_key: Column | str, right_key: Column | str,
                 how: str = "left", extra: Column | None = None,
                 max_broadcast_rows: int | None = None,
-                hot_fraction: float | None = None, salts: int | None = None) -> DataFrame:
+                hot_fraction: float | None = None, salts: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key == right_key`` (and ``extra``).
 
     A key given as a column name is joined on directly, so several lookups
     on the same driving column share one shuffle of the driving side.  A key
     given as an expression is computed into a helper column that is dropped
     from the result.  ``extra`` may refer to columns of both sides by name.
-    ``salts`` fixes the number of sub-keys per hot key.  Limits not given come from the session settings ``strata.lookup.*`` or
+    ``salts`` fixes the number of sub-keys per hot key.  ``keys_of`` names a cheaper
+    DataFrame on which to count hot keys, such as the driving rows before an
+    earlier join, so that this join is not run just for counting.  Limits not given come from the session settings ``strata.lookup.*`` or
     the module defaults.
     """
     if max_broadcast_rows is None:
@@ -83,7 +85,10 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: Column | str, right
         cond = cond & extra
     if fits_broadcast(right, max_broadcast_rows):
         return lt.join(F.broadcast(rt), cond, how).drop(*helpers)
-    hot = hot_keys(lt, F.col(lk), hot_fraction)
+    if keys_of is None:
+        hot = hot_keys(lt, F.col(lk), hot_fraction)
+    else:
+        hot = hot_keys(keys_of, F.col(left_key) if isinstance(left_key, str) else left_key, hot_fraction)
     hot = hot.select("k", (F.col("parts") if salts is None else F.lit(salts).cast("long")).alias("__strata_hot"))
     if hot.isEmpty():
         return lt.join(rt, cond, how).drop(*helpers)

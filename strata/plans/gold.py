@@ -52,7 +52,7 @@ def merge_customers(customers: DataFrame, demographics: DataFrame, locations: Da
                           "cst_gndr", "cst_create_date", match_key("cst_key").alias("ci_key"))
     # Both lookups join on the same driving column, so its shuffle is shared.
     joined = lookup_join(ci, ca, "ci_key", "ca_key")
-    joined = lookup_join(joined, la, "ci_key", "la_key")
+    joined = lookup_join(joined, la, "ci_key", "la_key", keys_of=ci)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -120,7 +120,7 @@ def key_sales_lines(sales: DataFrame, dim_products: DataFrame, dim_customers: Da
     dc = dim_customers.select(F.col("customer_key"), F.col("customer_id").alias("dc_id"))
     ss = sales.select(*keep, *SALES_LINE_COLUMNS)
     joined = lookup_join(ss, dp, match_key("sls_prd_key"), match_key("dp_number"))
-    joined = lookup_join(joined, dc, F.col("sls_cust_id"), F.col("dc_id"))
+    joined = lookup_join(joined, dc, F.col("sls_cust_id"), F.col("dc_id"), keys_of=ss)
     return joined.select(
         *keep,
         F.col("sls_ord_num").alias("order_number"),

@@ -9,18 +9,19 @@ success, so a failure leaves the previous contents readable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from strata.plans.feed import feed_quarantine_rows
 from strata.plans.gold import GOLD_CTES_SQL as _GOLD_SQL
-from strata.plans.gold import Gold, build_dim_customers, build_dim_products, build_fact_sales
+from strata.plans.gold import Gold, build_dim_customers, build_dim_products, build_fact_sales, key_sales_lines
 from strata.plans.silver import Silver, build_silver
+from strata.plans.taken_files import FILE_SALES, list_taken_files, taken_files
 from strata.session import new_run_id, resolve_as_of, scratch_folder
-from strata.sources.conform import conform
-from strata.sources.extracts import CORRUPT, DEFAULT_MAX_ERRORS, MALFORMED, TooManyMalformedLines, parse_extract
+from strata.sources.conform import conform, within_width
+from strata.sources.extracts import DEFAULT_MAX_ERRORS, MALFORMED, TooManyMalformedLines, parse_extract
 from strata.sources.schemas import GOLD_ORDER, TABLE_ORDER, bronze_schema, silver_schema
 from strata.sources.store import LoadResult, Warehouse
 from strata.sources.tables import SourceTables, read_table
@@ -46,23 +47,22 @@ def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 def load_extract(wh: Warehouse, table: str, path: str, run_id: str, max_errors: int = DEFAULT_MAX_ERRORS) -> int:
     """Load one extract into its bronze table; returns the rows loaded.
 
-    The file is parsed once into a staging folder split by a malformed flag;
-    malformed lines stay there, set aside for inspection.  Above
+    The file is written once, split by a malformed flag.  The well-formed part is
+    published as it is; malformed lines stay beside it, set aside for inspection.  Above
     ``max_errors`` of them the load fails and the table keeps its contents.
     """
-    schema = bronze_schema(table)
-    staging = f"{wh.root}/_staging/{table}/{run_id}"
-    parse_extract(wh.spark, path, schema).write.mode("errorifexists").partitionBy(MALFORMED).parquet(staging)
-    # The schema is declared, since an extract of only a header leaves no files to infer it from.
-    staged = wh.spark.read.schema(StructType(schema.fields + [
-        StructField(CORRUPT, StringType()), StructField(MALFORMED, BooleanType())])).parquet(staging)
-    malformed = F.col(MALFORMED)
-    rejects = staged.where(malformed).count()
+    lines, version = parse_extract(wh.spark, path, bronze_schema(table)), wh.version_path("bronze", table, run_id)
+    malformed, seen = F.col(MALFORMED), Observation(f"lines_{table}_{run_id}")
+    (lines.observe(seen, F.count_if(malformed).alias("rejects"), F.count_if(~malformed).alias("rows"))
+     .write.mode("errorifexists").partitionBy(MALFORMED).parquet(version))
+    rejects, rows = seen.get["rejects"], seen.get["rows"]
     if rejects > max_errors:
-        raise TooManyMalformedLines(f"{table}: {rejects} malformed lines (at most {max_errors} allowed); "
-                                    f"see {staging}/{MALFORMED}=true")
-    good = staged.where(~malformed).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return wh.write("bronze", table, good, run_id)
+        raise TooManyMalformedLines(f"{table}: {rejects} malformed lines (at most {max_errors} allowed); see {version}/{MALFORMED}=true")
+    good = f"{version}/{MALFORMED}=false"
+    if not rows:  # no line, no folder
+        lines.where(~malformed).drop(MALFORMED).write.parquet(good)
+    wh.publish({("bronze", table): good})
+    return rows
 
 
 def load_bronze(wh: Warehouse, sources: dict[str, str], run_id: str | None = None,
@@ -90,7 +90,7 @@ def load_silver(wh: Warehouse, as_of: dt.datetime | None = None, run_id: str | N
     for table in TABLE_ORDER:
         def action(t=table):
             source = bronze[t] if bronze is not None else wh.read("bronze", t)
-            return wh.write("silver", t, build_silver(t, source, at), run_id)
+            return wh.write("silver", t, within_width(build_silver(t, source, at)), run_id)
         result = wh.timed_load(run_id, "silver", table, action)
         results.append(result)
         if result.status != "ok":
@@ -100,32 +100,51 @@ def load_silver(wh: Warehouse, as_of: dt.datetime | None = None, run_id: str | N
 
 # --- gold -------------------------------------------------------------------
 
-def publish_gold(wh: Warehouse, run_id: str | None = None, as_of: dt.datetime | None = None) -> list[LoadResult]:
-    """Materialise both dimensions and the fact from one pinned silver state.
+def publish_star(wh: Warehouse, steps: dict[str, Callable[[], DataFrame]], run_id: str,
+                 before_publish: Callable[[], None] = lambda: None) -> list[LoadResult]:
+    """Write both dimensions and then the fact, and publish the three in one step.
 
-    The fact is keyed against the dimension tables as written, so every key
-    in it refers to a stored dimension row.  The three tables are published in
-    one step after all are written: until then, and if a write fails, readers
-    keep the previous three.
+    A step may read the tables written before it from their version folders.  Until all are
+    written, and if one fails, readers keep the previous three.
     """
-    run_id = run_id or new_run_id()
-    silver = Silver.from_tables({t: wh.read("silver", t) for t in TABLE_ORDER}, as_of)
-    steps = {
-        "dim_customers": lambda: build_dim_customers(silver.customers, silver.demographics, silver.locations),
-        "dim_products": lambda: build_dim_products(silver.products, silver.categories),
-        "fact_sales": lambda: build_fact_sales(silver.sales, *[
-            wh.spark.read.parquet(wh.version_path("gold", t, run_id)) for t in ("dim_products", "dim_customers")]),
-    }
     results = []
     for table in GOLD_ORDER:
         result = wh.timed_load(run_id, "gold", table, lambda t=table: wh.write_version("gold", t, steps[t](), run_id))
         results.append(result)
         if result.status != "ok":
             return results
+    before_publish()
     wh.publish({("gold", t): wh.version_path("gold", t, run_id) for t in GOLD_ORDER})
     return results
 
 
+def publish_gold(wh: Warehouse, run_id: str | None = None, as_of: dt.datetime | None = None) -> list[LoadResult]:
+    """Materialise both dimensions and the fact from one pinned silver state.
+
+    The fact is keyed against the dimension tables as written, so every key
+    in it refers to a stored dimension row.  Sales that daily files have brought into the fact
+    in force stay in the new one, keyed against the new dimensions.
+    """
+    run_id = run_id or new_run_id()
+    silver = Silver.from_tables({t: wh.read("silver", t) for t in TABLE_ORDER}, as_of)
+    fact = wh.version_path("gold", "fact_sales", run_id)
+    taken = taken_files(wh, wh.location("gold", "fact_sales"))
+    has_files = not taken.isEmpty()
+
+    def build_fact() -> DataFrame:
+        dims = [wh.spark.read.parquet(wh.version_path("gold", t, run_id)) for t in ("dim_products", "dim_customers")]
+        if not has_files:
+            return build_fact_sales(silver.sales, *dims)
+        from_files = wh.read("silver", FILE_SALES).join(taken, "file_name", "left_semi")
+        return key_sales_lines(silver.sales.unionByName(from_files, allowMissingColumns=True), *dims, keep=["file_name", "line_no"])
+
+    return publish_star(wh, {
+        "dim_customers": lambda: build_dim_customers(silver.customers, silver.demographics, silver.locations),
+        "dim_products": lambda: build_dim_products(silver.products, silver.categories),
+        "fact_sales": build_fact,
+    }, run_id, lambda: list_taken_files(wh, taken, fact) if has_files else None)
+
+
 # Both dimension views number their rows by parts that follow the key order: the rows of
 # earlier parts are counted, and only rows of one part are sorted together.
 GOLD_VIEWS_SQL = {
@@ -227,7 +246,7 @@ def _silver_table(spark: SparkSession, source_dir: str, table: str, as_of) -> Da
     """Write one silver table from the snapshot and read it back."""
     wh, run_id = new_warehouse(spark, "silver"), new_run_id()
     built = build_silver(table, read_table(spark, source_dir, table), resolve_as_of(as_of))
-    result = wh.timed_load(run_id, "silver", table, lambda: wh.write("silver", table, conform(built, silver_schema(table)), run_id))
+    result = wh.timed_load(run_id, "silver", table, lambda: wh.write("silver", table, within_width(conform(built, silver_schema(table))), run_id))
     if result.status != "ok":
         raise LoadFailed(result)
     return wh.read("silver", table)

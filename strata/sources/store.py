@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from strata.session import new_run_id
 from strata.sources.folders import read_parquet_or_empty
-from strata.sources.schemas import GOLD_DDL, TABLE_ORDER, bronze_schema, silver_schema
+from strata.sources.schemas import BRONZE_DDL, GOLD_DDL, TABLE_ORDER, bronze_schema, silver_schema
 
 LOG_SCHEMA = ("run_id STRING, layer STRING, table_name STRING, rows BIGINT, seconds DOUBLE, status STRING, "
               "error_class STRING, sql_state STRING, message STRING, logged_at TIMESTAMP_NTZ")
 VERSIONS_SCHEMA = "layer STRING, table_name STRING, path STRING, published_ns BIGINT"
 LAYERS = ("bronze", "silver", "gold")
+_DECLARED = {(layer, table): columns for layer, ddl in (("bronze", BRONZE_DDL), ("gold", GOLD_DDL)) for table, columns in ddl.items()}
 
 
 @dataclass
@@ -95,11 +96,9 @@ class Warehouse:
         return self._files(layer, table, loc)
 
     def _files(self, layer: str, table: str, path: str) -> DataFrame:
-        """The rows of a version.  Appended gold files may have further columns, which only those who name them see."""
-        reader = self.spark.read
-        if layer == "gold" and table in GOLD_DDL:
-            reader = reader.schema(GOLD_DDL[table])
-        return reader.parquet(path)
+        """The rows of a version.  Bronze and gold files may have further columns, which only those who name them see."""
+        reader, columns = self.spark.read, _DECLARED.get((layer, table))
+        return (reader.schema(columns) if columns else reader).parquet(path)
 
     def kind(self, layer: str, table: str) -> str | None:
         """'VIEW', 'EXTERNAL' or 'MANAGED', or None when nothing has the name."""
@@ -125,7 +124,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
-            columns = f"({GOLD_DDL[table]})" if layer == "gold" and table in GOLD_DDL else ""
+            columns = f"({_DECLARED[layer, table]})" if (layer, table) in _DECLARED else ""
             self.spark.sql(f"CREATE TABLE {name} {columns} USING parquet LOCATION '{path}'")
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:

@@ -21,6 +21,7 @@ from strata.plans.pipeline import (
 from strata.sources.extracts import TooManyMalformedLines, parse_extract, read_extract
 from strata.sources.schemas import TABLE_ORDER, bronze_schema
 from strata.sources.store import Warehouse
+from strata.sources.tables import SourceTables
 
 HEADER = "whatever,the,header,says,here,it,is"
 AS_OF = dt.datetime(2025, 1, 1)
@@ -255,3 +256,19 @@ def test_large_years_are_split_over_several_files(spark, tmp_path):
         spark.conf.unset(setting)
     assert len(list((tmp_path / "fact" / "order_year=2012").glob("*.parquet"))) > 1
     assert read_fact_by_year(spark, str(tmp_path / "fact")).count() == 60_000
+
+
+def test_strings_beyond_the_declared_width_fail_the_silver_load(spark, small_dir, tmp_path):
+    """A made-up name of 51 characters; one of 50 is loaded."""
+    wh = Warehouse(spark, str(tmp_path / "wh"), "width")
+    bronze = SourceTables(spark, small_dir).all()
+
+    def named(width):
+        return bronze | {"crm_cust_info": bronze["crm_cust_info"].withColumn("cst_firstname", F.lit("x" * width))}
+
+    assert load_silver(wh, bronze=named(50))[-1].status == "ok"
+    before = wh.read("silver", "crm_cust_info").count()
+    failed = load_silver(wh, bronze=named(51))
+    assert [(r.table_name, r.status) for r in failed] == [("crm_cust_info", "failed")]
+    assert wh.load_log().where("status = 'failed'").first()["message"].count("more than 50 characters")
+    assert wh.read("silver", "crm_cust_info").where("cst_firstname = repeat('x', 50)").count() == before
