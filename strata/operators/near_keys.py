@@ -24,8 +24,9 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     has the keys ``a`` and ``right`` the keys ``b``, each once.  Two such keys are equal once the
     right character is left out of one or both, so keys meet in a join on what is left;
     the places and characters left out then tell whether it was one edit.
+    Both sides are shuffled: keys compress so well that Spark would take millions for a small table to broadcast.
     """
-    pairs = _with_one_left_out(left, "a").join(_with_one_left_out(right, "b"), "rest").where("a <> b")
+    pairs = _with_one_left_out(left, "a").join(_with_one_left_out(right, "b").hint("merge"), "rest").where("a <> b")
     inserted = (F.col("a_at") == 0) | (F.col("b_at") == 0)
     replaced = F.col("a_at") == F.col("b_at")
     swapped = (F.abs(F.col("a_at") - F.col("b_at")) == 1) & (F.col("a_char") == F.col("b_char"))

@@ -23,13 +23,14 @@ def near_id_matches(customers: DataFrame, erp: dict[str, DataFrame]) -> DataFram
         counted = rows.groupBy(match_key("cid").alias("cid")).agg(F.count("*").alias("erp_rows")).where("cid is not null")
         counted = counted.select(F.lit(source).alias("source"), "cid", "erp_rows")
         ids = counted if ids is None else ids.unionByName(counted)
-    lost = ids.join(numbers, F.col("cid") == F.col("b"), "left_anti")
+    # All these tables grow with the customers, so none of them is broadcast.
+    lost = ids.join(numbers.hint("merge"), F.col("cid") == F.col("b"), "left_anti")
     near = (one_edit_apart(lost.select(F.col("cid").alias("a")).distinct(), numbers).groupBy("a")
             .agg(F.count("*").alias("candidates"), F.min("b").alias("nearest")))
     number = F.when(F.col("candidates") == 1, F.col("nearest"))
-    matched = lost.join(near, F.col("cid") == F.col("a")).select("source", "cid", "erp_rows", "candidates", number.alias("customer_number"))
+    matched = lost.join(near.hint("merge"), F.col("cid") == F.col("a")).select("source", "cid", "erp_rows", "candidates", number.alias("customer_number"))
     known = ids.select("source", F.col("cid").alias("customer_number"), F.lit(False).alias("gap"))
-    return (matched.join(known, ["source", "customer_number"], "left")
+    return (matched.join(known.hint("merge"), ["source", "customer_number"], "left")
             .select("source", "cid", "erp_rows", "candidates", "customer_number",
                     F.when(F.col("customer_number").isNotNull(), F.coalesce("gap", F.lit(True))).alias("fills_gap")))
 
