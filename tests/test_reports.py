@@ -54,3 +54,21 @@ def test_recommendations_name_the_strongest_reason(spark):
     sales = spark.createDataFrame(lines, "sls_ord_num string, sls_cust_id long, sls_prd_key string")
     got = rows(orders.next_product_recommendations_of(sales, min_orders=2))
     assert got == [(8, 1, "LAMP", "ROPE", pytest.approx(2 / 3)), (8, 2, "TENT", "ROPE", pytest.approx(2 / 3)), (9, 1, "LAMP", "TENT", 1.0)]
+
+
+def test_recommendations_join_only_partners_that_can_be_among_the_best(spark, monkeypatch):
+    # Five orders hold all of 40 products; each of 30 further customers has bought one of them.
+    lines = [(str(o), None, f"P{i:02}") for o in range(5) for i in range(40)] + [(None, c, f"P{c:02}") for c in range(30)]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_cust_id long, sls_prd_key string")
+    joined, lookup_join = [], orders.lookup_join
+
+    def counting(left, right, left_key, right_key, **options):
+        result = lookup_join(left, right, left_key, right_key, **options)
+        if isinstance(right_key, str) and right_key == "because_of":
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(orders, "lookup_join", counting)
+    got = {(r["customer_id"], r["position"]): r["product"] for r in orders.next_product_recommendations_of(sales).collect()}
+    assert got == {(c, k + 1): p for c in range(30) for k, p in enumerate([f"P{i:02}" for i in range(7) if i != c][:5])}
+    assert max(joined) <= 30 * 10
