@@ -72,3 +72,27 @@ def test_recommendations_join_only_partners_that_can_be_among_the_best(spark, mo
     got = {(r["customer_id"], r["position"]): r["product"] for r in orders.next_product_recommendations_of(sales).collect()}
     assert got == {(c, k + 1): p for c in range(30) for k, p in enumerate([f"P{i:02}" for i in range(7) if i != c][:5])}
     assert max(joined) <= 30 * 10
+
+
+def test_growth_compares_with_the_year_before_and_not_with_an_earlier_one(spark):
+    lines = [(1, D(2020, 5, 1), 100), (1, D(2021, 5, 1), 150), (1, D(2023, 5, 1), 90), (2, D(2020, 1, 1), 0), (2, D(2021, 1, 1), 7), (9, D(2021, 1, 1), 3)]
+    fact = spark.createDataFrame([("A", p, 1, day, None, None, amount, 1, None) for p, day, amount in lines], FACT)
+    products = spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string")
+    assert rows(analytics.yoy_category_growth_of(fact, products)) == [
+        (2020, "Bikes", 100, None, None), (2020, None, 0, None, None), (2021, "Bikes", 150, 100, 50.0), (2021, None, 10, 0, None), (2023, "Bikes", 90, None, None)]
+
+
+def _sources(df):
+    """How often a report reads the fact, which stands on a range of numbers here."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Range (")
+
+
+@pytest.fixture(scope="module")
+def counted_fact(spark):
+    return spark.range(100).selectExpr("string(id) AS order_number", "id % 7 AS product_key", "id % 9 AS customer_key",
+                                       "date_add(DATE '2020-01-01', int(id * 20)) AS order_date", "int(id) AS sales_amount")
+
+
+def test_growth_builds_the_fact_once(spark, counted_fact):
+    products = spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string")
+    assert _sources(analytics.yoy_category_growth_of(counted_fact, products)) == 1
