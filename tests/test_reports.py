@@ -96,3 +96,7 @@ def counted_fact(spark):
 def test_growth_builds_the_fact_once(spark, counted_fact):
     products = spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string")
     assert _sources(analytics.yoy_category_growth_of(counted_fact, products)) == 1
+
+
+def test_new_and_returning_customers_build_the_fact_once(counted_fact):
+    assert _sources(analytics.new_vs_returning_monthly_of(counted_fact)) == 1
