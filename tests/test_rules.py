@@ -67,6 +67,17 @@ def test_int_to_date(spark):
     assert got == [dt.date(2024, 2, 29), None, None, None, None, None]
 
 
+def test_int_to_date_knows_the_end_of_every_month(spark):
+    values = [year * 10_000 + month * 100 + day for year in (1900, 2000, 2023) for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
+    expected = []
+    for value in values:
+        try:
+            expected.append(dt.date(value // 10_000, value // 100 % 100, value % 100))
+        except ValueError:
+            expected.append(None)
+    assert apply(spark, lambda c: R.int_to_date(c, "null"), values, "int") == expected
+
+
 def test_int_to_date_rejects_impossible_dates(spark):
     with pytest.raises(Exception):
         one_col(spark, [20230230], "int").select(R.int_to_date(F.col("c"))).collect()
