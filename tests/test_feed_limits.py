@@ -1,6 +1,7 @@
 """Feed lines whose numbers are valid alone but not together; the lines are made up."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,15 @@ def test_a_redelivery_reads_no_earlier_output(spark, tmp_path):
     spoilt.write_text("not a Parquet file")
     ingest.process_batch(first.withColumn("delivered_at", F.lit(dt.datetime(2015, 2, 1)).cast("timestamp_ntz")), 1)
     assert spark.read.schema("file_name string").parquet(str(tmp_path / "silver_feed" / "batch_id=1")).count() == 0
+
+
+def test_line_checks_are_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times longer."""
+    lines = spark.range(9).selectExpr("'f' AS file_name", "int(id) AS line_no", "string(id) AS line", "current_timestamp() AS delivered_at")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        check_lines(lines).explain(mode="codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
